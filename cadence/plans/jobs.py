@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators import activity, artists, catalog, genres, listeners, quality, recommend, sessions
 from cadence.operators import enrich as enrich_ops
-from cadence.operators import listeners, recommend, songs as song_ops
-from cadence.sources.tables import read_plays, read_songs
+from cadence.operators import songs as song_ops
+from cadence.sources.tables import read_plays, read_song_updates, read_songs
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +113,92 @@ def rising_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_discovery_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return song_ops.song_discovery_by_week(read_plays(spark, folder))
+
+
+def catalog_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.catalog_data_quality(read_songs(spark, folder))
+
+
+def play_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.play_data_quality(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def duplicate_play_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_play_rows(read_plays(spark, folder))
+
+
+def orphan_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_plays(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def unplayed_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unplayed_songs(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def catalog_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.normalize_catalog(read_songs(spark, folder))
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_history(read_songs(spark, folder), read_song_updates(spark, folder))
+
+
+def enriched_logs_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    history = catalog.catalog_history(read_songs(spark, folder), read_song_updates(spark, folder))
+    return catalog.enrich_as_of(read_plays(spark, folder), history)
+
+
+def daily_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_plays(read_plays(spark, folder))
+
+
+def hourly_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hourly_listening_profile(read_plays(spark, folder))
+
+
+def rolling_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_active_listeners(read_plays(spark, folder))
+
+
+def first_play_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.first_play_cohort_retention(read_plays(spark, folder))
+
+
+def plays_per_user_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.plays_per_user_histogram(read_plays(spark, folder))
+
+
+def top_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_listeners(read_plays(spark, folder))
+
+
+def most_replayed_song(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.most_replayed_song(read_plays(spark, folder))
+
+
+def genre_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_hour_heatmap(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def genre_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_weekly_trend(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def weekly_favorite_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.weekly_favorite_genre(_enriched(spark, folder))
+
+
+def artist_play_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return artists.artist_play_stats(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def artist_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return artists.artist_top_songs(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.listening_sessions(read_plays(spark, folder))
+
+
+def session_stats_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_stats_per_user(sessions.listening_sessions(read_plays(spark, folder)))
