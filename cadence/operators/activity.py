@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import week_start
 
-_ONE = F.lit(1)
 
 
 def _known(*cols: str):
@@ -23,7 +22,7 @@ def daily_plays(plays: DataFrame) -> DataFrame:
         plays.where(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("play_date"))
         .agg(
-            F.count(_ONE).alias("plays"),
+            F.count("*").alias("plays"),
             F.countDistinct("user_id").alias("listeners"),
             F.countDistinct("song_id").alias("songs"),
             F.sum("duration_sec").cast("bigint").alias("listened_sec"),
@@ -43,7 +42,7 @@ def hourly_listening_profile(plays: DataFrame) -> DataFrame:
     return (
         plays.where(_known("user_id", "timestamp"))
         .groupBy("user_id", F.hour("timestamp").alias("hour"))
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
 
 
@@ -61,7 +60,7 @@ def rolling_active_listeners(plays: DataFrame, window_days: int = 7) -> DataFram
     (listener, date) pairs, with no per-date list of users.
     """
     active = plays.where(_known("user_id", "timestamp")).select("user_id", F.to_date("timestamp").alias("d")).distinct()
-    dau = active.groupBy(F.col("d").alias("day_date")).agg(F.count(_ONE).alias("dau"))
+    dau = active.groupBy(F.col("d").alias("day_date")).agg(F.count("*").alias("dau"))
     spread = active.select(
         "user_id", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), window_days - 1))).alias("day_date")
     )
@@ -88,7 +87,7 @@ def first_play_cohort_retention(plays: DataFrame) -> DataFrame:
     return (
         weeks.join(cohorts, "user_id")
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .agg(F.count(_ONE).alias("active_users"))
+        .agg(F.count("*").alias("active_users"))
     )
 
 
@@ -107,9 +106,9 @@ def plays_per_user_histogram(plays: DataFrame) -> DataFrame:
     The bucket is the highest set bit of the count, taken from its binary
     digits, so it is exact for every count.
     """
-    per_user = plays.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(_ONE).alias("n"))
+    per_user = plays.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
     bucket = F.expr("shiftleft(CAST(1 AS BIGINT), length(conv(CAST(n AS STRING), 10, 2)) - 1)")
-    return per_user.groupBy(bucket.alias("bucket_low")).agg(F.count(_ONE).alias("users"))
+    return per_user.groupBy(bucket.alias("bucket_low")).agg(F.count("*").alias("users"))
 
 
 PLAYS_PER_USER_HISTOGRAM_SQL = """
@@ -125,7 +124,7 @@ def top_listeners(plays: DataFrame, k: int = 100) -> DataFrame:
     return (
         plays.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
         .orderBy(F.desc("plays"), F.asc("user_id"))
         .limit(k)
     )
@@ -142,10 +141,10 @@ def most_replayed_song(plays: DataFrame) -> DataFrame:
     per_song = (
         plays.where(_known("user_id", "song_id"))
         .groupBy("user_id", "song_id")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("song_id").alias("song")))
-    return per_song.groupBy("user_id").agg(best.alias("_b"), F.count(_ONE).alias("distinct_songs")).select(
+    return per_song.groupBy("user_id").agg(best.alias("_b"), F.count("*").alias("distinct_songs")).select(
         "user_id", F.col("_b.song").alias("song_id"), (-F.col("_b.neg")).alias("plays"), "distinct_songs"
     )
 

@@ -9,7 +9,6 @@ from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cadence.functions.ranking import top_k_per_group
 from cadence.operators.songs import attach_catalog_counts
 
-_ONE = F.lit(1)
 
 
 def artist_play_stats(plays: DataFrame, songs: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -18,9 +17,9 @@ def artist_play_stats(plays: DataFrame, songs: DataFrame, broadcast_rows: int |
     Plays are first counted per (song, listener), so the catalog join sees
     one row per pair rather than per play.
     """
-    per_pair = plays.where(F.col("song_id").isNotNull()).groupBy("song_id", "user_id").agg(F.count(_ONE).alias("n"))
+    per_pair = plays.where(F.col("song_id").isNotNull()).groupBy("song_id", "user_id").agg(F.count("*").alias("n"))
     catalog = bounded_broadcast(
-        songs.where(F.col("artist").isNotNull()).groupBy("song_id", "artist").agg(F.count(_ONE).alias("_copies")),
+        songs.where(F.col("artist").isNotNull()).groupBy("song_id", "artist").agg(F.count("*").alias("_copies")),
         broadcast_rows,
     )
     return (
@@ -42,7 +41,7 @@ FROM plays p JOIN songs s ON p.song_id = s.song_id WHERE s.artist IS NOT NULL GR
 
 def artist_top_songs(plays: DataFrame, songs: DataFrame, k: int = 3) -> DataFrame:
     """Each artist's ``k`` most-played songs, ties to the lower song_id, ranked 1..k."""
-    per_song = plays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(_ONE).alias("plays"))
+    per_song = plays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count("*").alias("plays"))
     counts = attach_catalog_counts(per_song, songs.where(F.col("artist").isNotNull()), ["artist"], "plays")
     ranked = top_k_per_group(counts, ["artist"], [F.desc("plays"), F.asc("song_id")], k)
     return ranked.select("artist", F.col("rank").cast("int"), "song_id", "plays")

@@ -20,7 +20,6 @@ from cadence.schemas import ENRICHED_COLUMNS, GENRES, MOODS, SONG_COLUMNS
 
 VALID_OPS = ("upsert", "delete")
 CATALOG_COLUMNS = SONG_COLUMNS + ["updated_at"]
-_ONE = F.lit(1)
 
 
 def normalize_catalog(songs: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def normalize_catalog(songs: DataFrame) -> DataFrame:
         canonical_label(F.col("genre"), GENRES).alias("genre"),
         canonical_label(F.col("mood"), MOODS).alias("mood"),
     ).distinct()
-    versions = F.count(_ONE).over(Window.partitionBy("song_id"))
+    versions = F.count("*").over(Window.partitionBy("song_id"))
     return mapped.withColumn("conflict", versions > 1)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cadence.functions.time import week_start
 from cadence.operators.songs import attach_catalog_counts
 
-_ONE = F.lit(1)
 
 
 def genre_hour_heatmap(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def genre_hour_heatmap(plays: DataFrame, songs: DataFrame) -> DataFrame:
     per_song = (
         plays.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("song_id", F.hour("timestamp").alias("hour"))
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
     counts = (
         attach_catalog_counts(per_song, songs, ["genre"], "plays")
@@ -45,7 +44,7 @@ def genre_weekly_trend(plays: DataFrame, songs: DataFrame) -> DataFrame:
     per_song = (
         plays.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(week_start("timestamp").alias("week_start"), "song_id")
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
     counts = (
         attach_catalog_counts(per_song, songs, ["genre"], "plays")
@@ -78,7 +77,7 @@ def weekly_favorite_genre(enriched: DataFrame) -> DataFrame:
     counts = (
         enriched.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("user_id", week_start("timestamp").alias("week_start"), "genre")
-        .agg(F.count(_ONE).alias("play_count"))
+        .agg(F.count("*").alias("play_count"))
     )
     top = F.max("play_count").over(Window.partitionBy("user_id", "week_start"))
     return counts.withColumn("_top", top).where(F.col("play_count") == F.col("_top")).drop("_top")

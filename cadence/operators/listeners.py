@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ONE = F.lit(1)
 
 
 def user_genre_plays(enriched: DataFrame) -> DataFrame:
     """Enriched plays per (user_id, genre); null user and null genre are groups of their own."""
-    return enriched.groupBy("user_id", "genre").agg(F.count(_ONE).alias("genre_plays"))
+    return enriched.groupBy("user_id", "genre").agg(F.count("*").alias("genre_plays"))
 
 
 USER_GENRE_PLAYS_SQL = """
@@ -44,7 +43,7 @@ def favorite_genres(enriched: DataFrame) -> DataFrame:
 
     Sorted by user_id (nulls first), then genre.
     """
-    counts = enriched.groupBy("user_id", "genre").agg(F.count(_ONE).alias("play_count"))
+    counts = enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count"))
     top = F.max("play_count").over(Window.partitionBy("user_id"))
     return (
         counts.withColumn("_top", top)
@@ -68,7 +67,7 @@ ORDER BY user_id NULLS FIRST, genre NULLS FIRST
 
 def user_total_plays(enriched: DataFrame) -> DataFrame:
     """Enriched plays per user_id; null user_id is one group."""
-    return enriched.groupBy("user_id").agg(F.count(_ONE).alias("total_plays"))
+    return enriched.groupBy("user_id").agg(F.count("*").alias("total_plays"))
 
 
 USER_TOTAL_PLAYS_SQL = """
@@ -83,7 +82,7 @@ def user_mood_plays(enriched: DataFrame, mood: str = "Sad") -> DataFrame:
     return (
         enriched.where(F.col("mood") == mood)
         .groupBy("user_id")
-        .agg(F.count(_ONE).alias("sad_song_count" if mood == "Sad" else "mood_song_count"))
+        .agg(F.count("*").alias("sad_song_count" if mood == "Sad" else "mood_song_count"))
     )
 
 
@@ -101,7 +100,7 @@ def mood_listeners(enriched: DataFrame, mood: str = "Sad", threshold: float = 0.
     The numerator and denominator come from one aggregation, so the enriched
     plays are scanned once. A null mood counts in the denominator only.
     """
-    share = F.count_if(F.col("mood") == mood) / F.count(_ONE)
+    share = F.count_if(F.col("mood") == mood) / F.count("*")
     return (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -125,7 +124,7 @@ def mood_share_by_user(enriched: DataFrame) -> DataFrame:
     counts = (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "mood")
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
     total = F.sum("plays").over(Window.partitionBy("user_id"))
     return counts.select("user_id", "mood", "plays", (F.col("plays") / total).alias("share"))
@@ -149,7 +148,7 @@ def genre_loyalty(enriched: DataFrame) -> DataFrame:
     per_genre = (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "genre")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     return (
         per_genre.groupBy("user_id")
@@ -202,7 +201,7 @@ def night_owls(plays: DataFrame, start_hour: int = 0, end_hour: int = 5) -> Data
     return (
         plays.where((h >= start_hour) & (h < end_hour))
         .groupBy("user_id")
-        .agg(F.count(_ONE).alias("night_listens"))
+        .agg(F.count("*").alias("night_listens"))
         .orderBy(F.desc("night_listens"), F.asc_nulls_first("user_id"))
     )
 
@@ -237,7 +236,7 @@ def user_profile(plays: DataFrame, enriched: DataFrame, night_end_hour: int = 5)
         plays.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.count(_ONE).alias("total_plays"),
+            F.count("*").alias("total_plays"),
             F.countDistinct("song_id").alias("distinct_songs"),
             F.sum("duration_sec").cast("bigint").alias("listened_sec"),
             F.count_if(F.hour("timestamp") < night_end_hour).alias("night_plays"),
@@ -248,7 +247,7 @@ def user_profile(plays: DataFrame, enriched: DataFrame, night_end_hour: int = 5)
     per_genre = (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "genre")
-        .agg(F.count(_ONE).alias("n"), F.count_if(F.col("mood") == "Sad").alias("sad"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("mood") == "Sad").alias("sad"))
     )
     # Most rows first, then the smallest genre string, with a null genre last.
     pick = F.struct((-F.col("n")).alias("neg_n"), F.col("genre").isNull().alias("null_genre"), F.col("genre"))

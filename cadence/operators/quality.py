@@ -17,7 +17,6 @@ from cadence.functions.labels import is_canonical
 from cadence.functions.time import ntz_literal
 from cadence.schemas import GENRES, MOODS, PLAY_COLUMNS, SONG_COLUMNS
 
-_ONE = F.lit(1)
 
 
 def _weighted(cond, weight: str = "_n"):
@@ -32,10 +31,10 @@ def _as_checks(row: DataFrame, names: list[str]) -> DataFrame:
 
 def catalog_data_quality(songs: DataFrame) -> DataFrame:
     """Counts of repeated and conflicting song ids, nulls and non-canonical labels."""
-    distinct_rows = songs.groupBy(*SONG_COLUMNS).agg(F.count(_ONE).alias("_n"))
+    distinct_rows = songs.groupBy(*SONG_COLUMNS).agg(F.count("*").alias("_n"))
     row_checks = distinct_rows.agg(
         F.sum("_n").alias("rows"),
-        (F.sum("_n") - F.count(_ONE)).alias("extra_copies"),
+        (F.sum("_n") - F.count("*")).alias("extra_copies"),
         _weighted(F.col("title").isNull()).alias("null_title"),
         _weighted(F.col("artist").isNull()).alias("null_artist"),
         _weighted(F.col("genre").isNull()).alias("null_genre"),
@@ -43,9 +42,9 @@ def catalog_data_quality(songs: DataFrame) -> DataFrame:
         _weighted(F.col("genre").isNotNull() & ~is_canonical(F.col("genre"), GENRES)).alias("noncanonical_genre"),
         _weighted(F.col("mood").isNotNull() & ~is_canonical(F.col("mood"), MOODS)).alias("noncanonical_mood"),
     )
-    per_id = distinct_rows.groupBy("song_id").agg(F.sum("_n").alias("_rows"), F.count(_ONE).alias("_versions"))
+    per_id = distinct_rows.groupBy("song_id").agg(F.sum("_n").alias("_rows"), F.count("*").alias("_versions"))
     id_checks = per_id.agg(
-        F.count(_ONE).alias("song_ids"),
+        F.count("*").alias("song_ids"),
         F.count_if(F.col("_rows") > 1).alias("repeated_ids"),
         F.count_if(F.col("_versions") > 1).alias("conflicting_ids"),
     )
@@ -83,7 +82,7 @@ def play_data_quality(plays: DataFrame, songs: DataFrame, span_start: dt.datetim
                       span_end: dt.datetime | str = "2026-04-27 00:00:00",
                       broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Counts of nulls, unknown songs, exact copies, odd durations and out-of-span times."""
-    distinct_rows = plays.groupBy(*PLAY_COLUMNS).agg(F.count(_ONE).alias("_n"))
+    distinct_rows = plays.groupBy(*PLAY_COLUMNS).agg(F.count("*").alias("_n"))
     known = bounded_broadcast(songs.select("song_id").distinct().withColumn("_known", F.lit(True)), broadcast_rows)
     ts, dur = F.col("timestamp"), F.col("duration_sec")
     checks = distinct_rows.join(known, "song_id", "left").agg(
@@ -124,7 +123,7 @@ def duplicate_play_rows(plays: DataFrame) -> DataFrame:
     """Every play row occurring at least twice, with its number of copies (nulls equal nulls)."""
     return (
         plays.groupBy(*PLAY_COLUMNS)
-        .agg(F.count(_ONE).alias("copies"))
+        .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
 
@@ -144,7 +143,7 @@ def orphan_plays(plays: DataFrame, songs: DataFrame, broadcast_rows: int | None
         plays.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
         .agg(
-            F.count(_ONE).alias("plays"),
+            F.count("*").alias("plays"),
             F.countDistinct("user_id").alias("listeners"),
             F.min("timestamp").alias("first_played"),
             F.max("timestamp").alias("last_played"),

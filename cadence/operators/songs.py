@@ -16,12 +16,11 @@ from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cadence.functions.ranking import top_k_per_group
 from cadence.functions.time import date_literal, week_start, week_start_timestamp
 
-_ONE = F.lit(1)
 
 
 def catalog_multiplicity(songs: DataFrame, attrs: list[str]) -> DataFrame:
     """Catalog rows per (song_id, *attrs): how often each enriched play repeats in that group."""
-    return songs.groupBy("song_id", *attrs).agg(F.count(_ONE).alias("_copies"))
+    return songs.groupBy("song_id", *attrs).agg(F.count("*").alias("_copies"))
 
 
 def attach_catalog_counts(counts: DataFrame, songs: DataFrame, attrs: list[str], count_col: str,
@@ -59,7 +58,9 @@ JOIN songs s ON a.song_id = s.song_id
 ORDER BY avg_duration_sec DESC NULLS LAST, song_id
 """
 
-_TIE_BREAK = [F.asc_nulls_first("song_id"), F.asc_nulls_first("title"), F.asc_nulls_first("artist")]
+def _tie_break() -> list:
+    """Lower song_id, then title, then artist, nulls first."""
+    return [F.asc_nulls_first("song_id"), F.asc_nulls_first("title"), F.asc_nulls_first("artist")]
 
 
 def top_songs_since(plays: DataFrame, songs: DataFrame, start, k: int = 10) -> DataFrame:
@@ -67,12 +68,12 @@ def top_songs_since(plays: DataFrame, songs: DataFrame, start, k: int = 10) -> D
     counts = (
         plays.where(F.col("song_id").isNotNull() & (F.col("timestamp") >= start))
         .groupBy("song_id")
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
     return (
         attach_catalog_counts(counts, songs, ["title", "artist"], "plays")
         .select("song_id", "title", "artist", "plays")
-        .orderBy(F.desc("plays"), *_TIE_BREAK)
+        .orderBy(F.desc("plays"), *_tie_break())
         .limit(k)
     )
 
@@ -104,10 +105,10 @@ def weekly_top_songs(plays: DataFrame, songs: DataFrame, k: int = 10) -> DataFra
     counts = (
         plays.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(week_start("timestamp").alias("week_start"), "song_id")
-        .agg(F.count(_ONE).alias("plays"))
+        .agg(F.count("*").alias("plays"))
     )
     enriched_counts = attach_catalog_counts(counts, songs, ["title", "artist"], "plays")
-    ranked = top_k_per_group(enriched_counts, ["week_start"], [F.desc("plays"), *_TIE_BREAK], k)
+    ranked = top_k_per_group(enriched_counts, ["week_start"], [F.desc("plays"), *_tie_break()], k)
     return ranked.select("week_start", F.col("rank").cast("int"), "song_id", "title", "artist", "plays")
 
 
@@ -130,7 +131,7 @@ def song_popularity(plays: DataFrame) -> DataFrame:
         plays.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
         .agg(
-            F.count(_ONE).alias("plays"),
+            F.count("*").alias("plays"),
             F.countDistinct("user_id").alias("listeners"),
             F.min("timestamp").alias("first_played"),
             F.max("timestamp").alias("last_played"),
@@ -157,7 +158,7 @@ def listen_time_percentiles(plays: DataFrame) -> DataFrame:
     return (
         plays.where(F.col("song_id").isNotNull() & F.col("duration_sec").isNotNull())
         .groupBy("song_id")
-        .agg(F.count(_ONE).alias("samples"), q.alias("_q"))
+        .agg(F.count("*").alias("samples"), q.alias("_q"))
         .select("song_id", "samples", F.col("_q")[0].alias("median_sec"), F.col("_q")[1].alias("p90_sec"))
     )
 
@@ -213,7 +214,7 @@ def song_discovery_by_week(plays: DataFrame) -> DataFrame:
         .groupBy("user_id", "song_id")
         .agg(F.min("timestamp").alias("_first"))
     )
-    return first.groupBy("song_id", week_start("_first").alias("week_start")).agg(F.count(_ONE).alias("new_listeners"))
+    return first.groupBy("song_id", week_start("_first").alias("week_start")).agg(F.count("*").alias("new_listeners"))
 
 
 SONG_DISCOVERY_BY_WEEK_SQL = """

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import activity, artists, catalog, genres, listeners, quality, recommend, sessions
+from cadence.operators import activity, approx, artists, catalog, genres, listeners, quality, recommend, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
-from cadence.sources.tables import read_plays, read_song_updates, read_songs
+from cadence.plans import catalog_table, report, views
+from cadence.plans.workspace import job_folder
+from cadence.sources import archive, csv_lines
+from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,3 +205,62 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_stats_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_stats_per_user(sessions.listening_sessions(read_plays(spark, folder)))
+
+
+def approx_listeners_per_song(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_listeners_per_song(read_plays(spark, folder))
+
+
+def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_listeners(read_plays(spark, folder))
+
+
+def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_songs_per_user(read_plays(spark, folder))
+
+
+def approx_duration_quantiles_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_duration_quantiles(read_plays(spark, folder))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_songs(read_plays(spark, folder))
+
+
+def play_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.ingest_play_lines(read_csv_lines(spark, folder))
+
+
+def catalog_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.ingest_song_lines(read_csv_lines(spark, folder))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return report.run_summary(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    return views.view_row_counts(spark, read_plays(spark, folder), read_songs(spark, folder))
+
+
+def listening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven report folders under a fresh shared folder; return their read-back counts."""
+    out_dir = job_folder(spark, "listening_report")
+    return report.write_report(spark, read_plays(spark, folder), read_songs(spark, folder), out_dir)
+
+
+def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a catalog table, merge the change feed into it and return its rows."""
+    table = job_folder(spark, "catalog_table")
+    catalog_table.create_catalog_table(spark, read_songs(spark, folder), table)
+    catalog_table.merge_into_catalog_table(spark, table, read_song_updates(spark, folder),
+                                           quarantine_path=table + "-quarantine")
+    return catalog_table.read_catalog_table(spark, table)
+
+
+def partitioned_play_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_plays(spark, read_plays(spark, folder), job_folder(spark, "play_archive"))
+
+
+def play_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.export_plays_csv(spark, read_plays(spark, folder), job_folder(spark, "play_export"))
