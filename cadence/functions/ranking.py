@@ -19,29 +19,32 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def consecutive_index(df: DataFrame, order_col: str, index_col: str = "idx") -> DataFrame:
+def consecutive_index(df: DataFrame, order_col: str, index_col: str = "idx", group_col: str | None = None) -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3, ... in ascending ``order_col`` without one global task.
 
-    Rows are range-partitioned on ``order_col``, each partition numbers its own
-    rows, and a prefix sum over the (few) partition sizes turns local numbers
-    into global ones. The range-partitioned frame is checkpointed to the
-    session's checkpoint folder so that the partition assignment used for the
-    sizes and for the numbering is the same, even after a lost executor.
-    ``order_col`` must be unique and non-null.
+    With ``group_col`` the numbering restarts at 1 in every group. Rows are
+    range-partitioned on (group, order), each partition numbers its own rows
+    per group, and a prefix sum over the small table of (partition, group)
+    sizes turns local numbers into global ones. The range-partitioned frame
+    is checkpointed to the session's checkpoint folder so that the partition
+    assignment used for the sizes and for the numbering is the same, even
+    after a lost executor. ``order_col`` must be unique (within a group) and
+    non-null.
     """
+    groups = [group_col] if group_col else []
     tagged = (
-        df.repartitionByRange(order_col)
+        df.repartitionByRange(*groups, order_col)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a tiny single-task window is fine here.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+    sizes = tagged.groupBy("_part", *groups).agg(F.count("*").alias("_n"))
+    # One row per partition and group: a small window over partition sizes.
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(order_col))
     return (
         tagged.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_part")
+        .join(F.broadcast(offsets), ["_part", *groups])
         .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )

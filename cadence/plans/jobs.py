@@ -14,7 +14,7 @@ from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.plans import catalog_table, report, views
 from cadence.plans.workspace import job_folder
-from cadence.sources import archive, csv_lines
+from cadence.sources import archive, csv_lines, synth
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 
 
@@ -264,3 +264,8 @@ def partitioned_play_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def play_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return archive.export_plays_csv(spark, read_plays(spark, folder), job_folder(spark, "play_export"))
+
+
+def synth_listening_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded synthetic play log of default size over the catalog of ``folder``, ending with the log's span."""
+    return synth.synth_logs(spark, read_songs(spark, folder), end="2026-04-27 00:00:00")
