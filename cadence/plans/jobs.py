@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import activity, approx, artists, catalog, genres, listeners, quality, recommend, sessions
+from cadence.operators import activity, approx, artists, catalog, colisten, genres, listeners, quality, recommend, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.plans import catalog_table, report, views
@@ -269,3 +269,19 @@ def play_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def synth_listening_logs(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded synthetic play log of default size over the catalog of ``folder``, ending with the log's span."""
     return synth.synth_logs(spark, read_songs(spark, folder), end="2026-04-27 00:00:00")
+
+
+def song_co_listen_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.co_listen_pairs(read_plays(spark, folder))
+
+
+def similar_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.similar_songs(read_plays(spark, folder))
+
+
+def artist_listener_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.artist_listener_overlap(_enriched(spark, folder))
+
+
+def song_co_listen_components(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.song_co_listen_components(read_plays(spark, folder))
