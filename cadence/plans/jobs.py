@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import activity, approx, artists, catalog, colisten, genres, listeners, quality, recommend, sessions
+from cadence.operators import activity, approx, artists, catalog, colisten, genres, learning, listeners, quality
+from cadence.operators import recommend, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.plans import catalog_table, report, views
@@ -285,3 +286,17 @@ def artist_listener_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_co_listen_components(spark: SparkSession, folder: str) -> DataFrame:
     return colisten.song_co_listen_components(read_plays(spark, folder))
+
+
+def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.als_recommendations(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def listener_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.listener_taste_clusters(spark, _enriched(spark, folder))
+
+
+def song_mood_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted moods of songs with a null or non-canonical mood."""
+    predictions, _ = learning.song_mood_classifier(read_plays(spark, folder), read_songs(spark, folder))
+    return predictions
