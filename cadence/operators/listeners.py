@@ -43,7 +43,11 @@ def favorite_genres(enriched: DataFrame) -> DataFrame:
 
     Sorted by user_id (nulls first), then genre.
     """
-    counts = enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count"))
+    return favorite_genres_from_counts(enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count")))
+
+
+def favorite_genres_from_counts(counts: DataFrame) -> DataFrame:
+    """Favourite genres from (user_id, genre, play_count) rows."""
     top = F.max("play_count").over(Window.partitionBy("user_id"))
     return (
         counts.withColumn("_top", top)
@@ -150,6 +154,11 @@ def genre_loyalty(enriched: DataFrame) -> DataFrame:
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"))
     )
+    return loyalty_from_counts(per_genre)
+
+
+def loyalty_from_counts(per_genre: DataFrame) -> DataFrame:
+    """Loyalty from (user_id, genre, n) rows of non-null users."""
     return (
         per_genre.groupBy("user_id")
         .agg((F.max("n") / F.sum("n")).alias("loyalty_score"))
