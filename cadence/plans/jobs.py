@@ -8,6 +8,7 @@ write files put them under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import activity, approx, artists, catalog, colisten, genres, learning, listeners, quality
 from cadence.operators import recommend, sessions
@@ -15,7 +16,7 @@ from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.plans import catalog_table, report, views
 from cadence.plans.workspace import job_folder
-from cadence.sources import archive, csv_lines, synth
+from cadence.sources import archive, csv_files, csv_lines, synth
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 
 
@@ -300,3 +301,41 @@ def song_mood_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted moods of songs with a null or non-canonical mood."""
     predictions, _ = learning.song_mood_classifier(read_plays(spark, folder), read_songs(spark, folder))
     return predictions
+
+
+def csv_scan_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The play log written as CSV and scanned back with the declared schema."""
+    path = job_folder(spark, "csv_scan_logs")
+    csv_files.write_csv(read_plays(spark, folder), path)
+    return csv_files.read_logs(spark, path)
+
+
+def csv_scan_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog written as CSV and scanned back with inferred types."""
+    path = job_folder(spark, "csv_scan_songs")
+    csv_files.write_csv(read_songs(spark, folder), path)
+    return csv_files.read_songs(spark, path, infer=True)
+
+
+def csv_sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Favourite genres written over a folder that held other data, read back."""
+    path = job_folder(spark, "csv_sink_overwrite")
+    csv_files.write_csv(read_songs(spark, folder), path)
+    result = listeners.favorite_genres(_enriched(spark, folder))
+    csv_files.write_csv(result, path)
+    return csv_files.read_csv(spark, path, result.schema)
+
+
+def empty_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations for a cohort no listener can join (share above 1), written and read back.
+
+    Returns header, the header line of the written file, and row_count, its data rows.
+    """
+    path = job_folder(spark, "empty_recommendations")
+    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder), threshold=1.0)
+    csv_files.write_csv(recs, path)
+    text = spark.read.text(path)
+    return text.agg(
+        F.first(F.when(F.col("value").startswith("song_id"), F.col("value")), ignorenulls=True).alias("header"),
+        F.count_if(~F.col("value").startswith("song_id")).alias("row_count"),
+    )
