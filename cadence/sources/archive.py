@@ -50,7 +50,7 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task, which suits export files of bounded
     size; the line feed is removed and a carriage return kept, as in raw lines.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), "value"
     )
     lines = files.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("i", "line"))

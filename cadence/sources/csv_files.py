@@ -19,9 +19,15 @@ _COMMON = {
     "escape": '"',
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
-    "nullValue": "",
 }
 
+# On write, null is an empty field and an empty string a quoted empty field.
+_WRITE = {"nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On read, only an unquoted empty field is null: the parser reports it with
+# this marker, which never occurs in text, while a quoted "" stays an empty string.
+_READ = {"nullValue": "\u0000", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+         "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with ``df`` as CSV part files, each with a header.
@@ -33,8 +39,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**_WRITE)
         .csv(path)
     )
 
@@ -46,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, infer: bool =
     value that does not parse fails the read. ``infer=True`` lets Spark infer
     types instead, as ad-hoc exploration does.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", "true")
+    reader = spark.read.options(**_COMMON).options(**_READ)
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return (
