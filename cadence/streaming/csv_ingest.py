@@ -36,7 +36,10 @@ def stream_play_csv_ingest(spark: SparkSession, source: str, out: str, checkpoin
         classified = classify_play_lines(lines_of_touched.drop("batch")).join(
             lines_of_touched.select("file", "line_no", "batch"), ["file", "line_no"]
         ).join(headers, "file", "left")
-        due = classified.where(F.greatest("batch", "_header_batch") == batch_id).drop("batch", "_header_batch")
+        # A line waits until its file's header has arrived; it is judged once, in the later of the two batches.
+        due = classified.where(
+            F.col("_header_batch").isNotNull() & (F.greatest("batch", "_header_batch") == batch_id)
+        ).drop("batch", "_header_batch")
         due.write.mode("overwrite").parquet(f"{out}/classified/batch={batch_id}")
 
     run_until_caught_up(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each))
