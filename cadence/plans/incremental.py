@@ -1,9 +1,9 @@
 """Keeping the listening report current while play files keep arriving.
 
-A streaming query folds every batch of plays into six small aggregate
-tables (per user and genre, per user Sad plays, heard (user, song) pairs,
-per song duration sums, per song plays of the report week, per user night
-plays). Each batch writes the tables as version ``batch_id`` and rewrites
+A streaming query folds every batch of plays into the six small aggregate
+tables of ``report_aggregates`` (per user and genre, per user Sad plays,
+heard (user, song) pairs, per song duration sums, per song plays of the
+report week, per user night plays). Each batch writes the tables as version ``batch_id`` and rewrites
 the six aggregated report folders from them, so the work per batch follows
 the aggregates, not the whole log. A second streaming query appends the
 enriched plays to the enriched_logs folder through Spark's file sink, whose
@@ -20,86 +20,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cadence.functions.joins import bounded_broadcast
 from cadence.functions.time import week_start_timestamp
-from cadence.operators.listeners import favorite_genres_from_counts, loyalty_from_counts
-from cadence.operators.recommend import recommend_for
-from cadence.operators.songs import attach_catalog_counts
 from cadence.plans.report import REPORTS
+from cadence.plans.report_aggregates import aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
 from cadence.schemas import CSV_TIMESTAMP_FORMAT, ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources import versioned
 from cadence.sources.csv_files import read_csv, write_csv
 from cadence.streaming.common import file_stream, previous_version, run_until_caught_up
 
-_KEYS = {
-    "user_genre": ["user_id", "genre"],
-    "user_sad": ["user_id"],
-    "heard": ["user_id", "song_id"],
-    "song_duration": ["song_id"],
-    "song_week": ["song_id"],
-    "night": ["user_id"],
-}
-
-
-def batch_aggregates(plays: DataFrame, songs: DataFrame, week_start, broadcast_rows=DEFAULT_BROADCAST_ROWS) -> dict:
-    """The six aggregates of one batch of plays."""
-    catalog = bounded_broadcast(songs.select(*SONG_COLUMNS), broadcast_rows)
-    enriched = plays.join(catalog, "song_id")
-    h = F.hour("timestamp")
-    known_song = plays.where(F.col("song_id").isNotNull())
-    return {
-        "user_genre": enriched.groupBy("user_id", "genre").agg(F.count("*").alias("n")),
-        "user_sad": enriched.where(F.col("mood") == "Sad").groupBy("user_id").agg(F.count("*").alias("n")),
-        "heard": enriched.where(F.col("user_id").isNotNull()).select("user_id", "song_id").distinct(),
-        "song_duration": known_song.groupBy("song_id").agg(
-            F.sum("duration_sec").cast("bigint").alias("dur_sum"), F.count("duration_sec").alias("dur_n"),
-            F.count("*").alias("n")),
-        "song_week": known_song.where(F.col("timestamp") >= week_start).groupBy("song_id").agg(F.count("*").alias("n")),
-        "night": plays.where((h >= 0) & (h < 5)).groupBy("user_id").agg(F.count("*").alias("n")),
-    }
-
-
-def _merge(name: str, old: DataFrame | None, new: DataFrame) -> DataFrame:
-    if old is None:
-        return new
-    both = old.unionByName(new)
-    if name == "heard":
-        return both.distinct()
-    values = [c for c in new.columns if c not in _KEYS[name]]
-    return both.groupBy(*_KEYS[name]).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
-
-
-def report_from_aggregates(aggs: dict, songs: DataFrame, broadcast_rows=DEFAULT_BROADCAST_ROWS) -> dict:
-    """The six aggregated report results computed from the aggregate tables."""
-    ug = aggs["user_genre"]
-    totals = ug.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("n").alias("total"))
-    sad = aggs["user_sad"].withColumnRenamed("n", "sad")
-    cohort = totals.join(sad, "user_id", "left").where(
-        F.coalesce(F.col("sad"), F.lit(0)) / F.col("total") > F.lit(0.3)
-    ).select("user_id")
-    durations = aggs["song_duration"].where(F.col("n") > 0).select(
-        "song_id", F.try_divide(F.col("dur_sum").cast("double"), F.col("dur_n")).alias("avg_duration_sec")
-    )
-    catalog = bounded_broadcast(songs.select("song_id", "title", "artist"), broadcast_rows)
-    loyalty = loyalty_from_counts(ug.where(F.col("user_id").isNotNull()))
-    return {
-        "user_favorite_genres": favorite_genres_from_counts(ug.withColumnRenamed("n", "play_count")),
-        "avg_listen_time_per_song": durations.join(catalog, "song_id")
-        .select("song_id", "title", "artist", "avg_duration_sec")
-        .orderBy(F.desc_nulls_last("avg_duration_sec"), F.asc("song_id")),
-        "top_songs_this_week": attach_catalog_counts(
-            aggs["song_week"].withColumnRenamed("n", "plays"), songs, ["title", "artist"], "plays", broadcast_rows)
-        .select("song_id", "title", "artist", "plays")
-        .orderBy(F.desc("plays"), F.asc_nulls_first("song_id"), F.asc_nulls_first("title"), F.asc_nulls_first("artist"))
-        .limit(10),
-        "happy_recommendations": recommend_for(cohort, aggs["heard"], songs, "Happy", 3, broadcast_rows),
-        "genre_loyalty_scores": loyalty.where(F.col("loyalty_score") > F.lit(0.6))
-        .orderBy(F.desc("loyalty_score"), F.asc("user_id")),
-        "night_owl_users": aggs["night"].select("user_id", F.col("n").alias("night_listens"))
-        .orderBy(F.desc("night_listens"), F.asc_nulls_first("user_id")),
-    }
-
-
 def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir: str, state_dir: str,
                    as_of: dt.date | str | None = None, files_per_batch: int | None = None) -> None:
     """Bring the seven report folders under ``out_dir`` up to date with the plays in ``source``."""
@@ -118,13 +47,14 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         merged = {}
-        for name, agg in batch_aggregates(batch, songs, week_start).items():
+        pairs = pair_statistics(batch, week_start).checkpoint(eager=True)
+        for name, agg in aggregates_from_pairs(pairs, songs).items():
             table = f"{state_dir}/{name}"
             prev = previous_version(session, table, batch_id)
             old = versioned.read_version(session, table, prev) if prev is not None else None
-            versioned.write_version(_merge(name, old, agg), table, batch_id)
+            versioned.write_version(merge_aggregate(name, old, agg), table, batch_id)
             merged[name] = versioned.read_version(session, table, batch_id)
-        for name, frame in report_from_aggregates(merged, songs).items():
+        for name, frame in results_from_aggregates(merged, songs).items():
             write_csv(frame, f"{out_dir}/{name}")
 
     plays = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cadence.operators.enrich import enrich
 from cadence.operators.listeners import favorite_genres, loyal_users, mood_listeners, night_owls
 from cadence.operators.recommend import recommend_unheard
+from cadence.functions.time import week_start_timestamp
 from cadence.operators.songs import avg_listen_time, mood_songs, top_songs_this_week
+from cadence.plans.report_aggregates import aggregates_from_pairs, pair_statistics, results_from_aggregates
 from cadence.sources.csv_files import read_csv, write_csv
 
 REPORTS = [
@@ -53,14 +55,19 @@ def write_report(spark: SparkSession, plays: DataFrame, songs: DataFrame, out_di
                  as_of: dt.date | str | None = None) -> DataFrame:
     """Compute the seven results and replace each folder ``out_dir/<name>`` with it.
 
-    Each result is its own Spark job reading the sources with pushed-down
-    filters and pruned columns; nothing is cached, so the job's memory does
-    not grow with the play log. Returns the row counts read back.
+    The play log is read twice: once to write the enriched plays, and once
+    to aggregate per (listener, song) pair statistics, which are
+    checkpointed to the shared checkpoint folder and feed the other six
+    results. Returns the row counts read back from the folders.
     """
-    frames = report_frames(plays, songs, as_of)
-    for name, frame in frames.items():
+    enriched = enrich(plays, songs)
+    write_csv(enriched, f"{out_dir}/enriched_logs")
+    pairs = pair_statistics(plays, week_start_timestamp(as_of)).checkpoint(eager=True)
+    results = results_from_aggregates(aggregates_from_pairs(pairs, songs), songs)
+    for name, frame in results.items():
         write_csv(frame, f"{out_dir}/{name}")
-    return read_back(spark, out_dir, frames)
+    frames = {"enriched_logs": enriched, **results}
+    return read_back(spark, out_dir, {name: frames[name] for name in REPORTS})
 
 
 def run_summary(plays: DataFrame, songs: DataFrame) -> DataFrame:
