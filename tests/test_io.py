@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from cadence.plans.report import REPORTS, report_frames, write_report
 from cadence.schemas import CSV_LINES_SCHEMA, PLAYS_SCHEMA, SONGS_SCHEMA
 from cadence.sources import archive, csv_files, csv_lines
-from cadence.sources.tables import read_plays, read_songs
+from cadence.sources.tables import read_csv_lines, read_plays, read_songs
 from tests.conftest import rows_of
 
 
@@ -181,3 +184,22 @@ def test_export_reads_back_and_ingests_without_quarantine(spark, scratch, data_r
     classified = csv_lines.classify_play_lines(lines)
     assert classified.where("status = 'quarantined'").count() == 0
     assert classified.where("status = 'valid'").count() == plays.count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_song_lines_match_python_csv_parser(spark, data_root, folder_name):
+    lines = read_csv_lines(spark, f"{data_root}/{folder_name}")
+    files = {}
+    for r in lines.where(F.col("file").startswith("songs_metadata/")).collect():
+        files.setdefault(r.file, []).append((r.line_no, r.line))
+    expected = set()
+    for file, numbered in files.items():
+        text = "\n".join(line[:-1] if line.endswith("\r") else line for _, line in sorted(numbered))
+        reader = csv.reader(io.StringIO(text.removeprefix("﻿")))
+        start = 1
+        for rec in reader:
+            if start > 1 and len(rec) == 5 and re.fullmatch(r"[+-]?[0-9]+", rec[0]) and abs(int(rec[0])) < 2**63:
+                expected.add((file, start, int(rec[0])) + tuple(v if v != "" else None for v in rec[1:]))
+            start = reader.line_num + 1
+    got = {tuple(r) for r in csv_lines.ingest_song_lines(lines).collect()}
+    assert got == expected
