@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from cadence.functions.ranking import top_k_per_group
 from cadence.operators.songs import attach_catalog_counts
 
@@ -18,12 +18,9 @@ def artist_play_stats(plays: DataFrame, songs: DataFrame, broadcast_rows: int |
     one row per pair rather than per play.
     """
     per_pair = plays.where(F.col("song_id").isNotNull()).groupBy("song_id", "user_id").agg(F.count("*").alias("n"))
-    catalog = bounded_broadcast(
-        songs.where(F.col("artist").isNotNull()).groupBy("song_id", "artist").agg(F.count("*").alias("_copies")),
-        broadcast_rows,
-    )
+    catalog = songs.where(F.col("artist").isNotNull()).groupBy("song_id", "artist").agg(F.count("*").alias("_copies"))
     return (
-        per_pair.join(catalog, "song_id")
+        join_dimension(per_pair, catalog, "song_id", broadcast_rows)
         .groupBy("artist")
         .agg(
             F.sum(F.col("n") * F.col("_copies")).cast("bigint").alias("plays"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from cadence.schemas import ENRICHED_COLUMNS, SONG_COLUMNS
 
 ENRICHED_LOGS_SQL = """
@@ -19,8 +19,7 @@ def enrich(plays: DataFrame, songs: DataFrame, broadcast_rows: int | None = DEFA
     Plays of null or unknown songs drop out; repeated plays and repeated
     catalog rows multiply as an inner join does. A catalog within
     ``broadcast_rows`` rows is broadcast, so the play log is never shuffled for
-    the join; a larger catalog is joined by shuffle, where adaptive execution
-    splits the partitions of hot songs.
+    the join; a larger catalog is joined by shuffle, with the hot songs' plays
+    joined in place by broadcast (see ``join_dimension``).
     """
-    catalog = bounded_broadcast(songs.select(*SONG_COLUMNS), broadcast_rows)
-    return plays.join(catalog, "song_id", "inner").select(*ENRICHED_COLUMNS)
+    return join_dimension(plays, songs.select(*SONG_COLUMNS), "song_id", broadcast_rows).select(*ENRICHED_COLUMNS)

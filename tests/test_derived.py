@@ -157,3 +157,15 @@ def test_als_recommends_unheard_catalog_songs(spark, data_root):
     assert recs.join(heard, ["user_id", "song_id"]).count() == 0
     assert recs.join(songs.select("song_id").distinct(), "song_id", "left_anti").count() == 0
     assert recs.groupBy("user_id").count().where("count > 5").count() == 0
+
+
+def test_hot_key_split_join_equals_plain_join(spark, odd):
+    plays, songs = odd
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = enrich(plays, songs, broadcast_rows=60)
+        plain = enrich(plays, songs)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
