@@ -169,3 +169,16 @@ def test_hot_key_split_join_equals_plain_join(spark, odd):
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_recommendations_do_not_depend_on_bucket_size(odd):
+    from cadence.operators.listeners import mood_listeners as cohort_of
+    from cadence.operators.recommend import recommend_for
+
+    plays, songs = odd
+    enriched = enrich(plays, songs)
+    cohort, history = cohort_of(enriched, threshold=0.0), user_song_history(enriched)
+    small = recommend_for(cohort, history, songs, bucket_size=3)
+    large = recommend_for(cohort, history, songs, bucket_size=1_000_000)
+    assert small.count() > 0
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
