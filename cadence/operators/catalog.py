@@ -34,8 +34,8 @@ def normalize_catalog(songs: DataFrame) -> DataFrame:
         canonical_label(F.col("genre"), GENRES).alias("genre"),
         canonical_label(F.col("mood"), MOODS).alias("mood"),
     ).distinct()
-    versions = F.count("*").over(Window.partitionBy("song_id"))
-    return mapped.withColumn("conflict", versions > 1)
+    versions = mapped.groupBy("song_id").agg((F.count("*") > 1).alias("conflict"))
+    return mapped.join(versions, "song_id")
 
 
 def _label_key_sql(col: str) -> str:
@@ -133,6 +133,32 @@ SELECT song_id, title, artist, genre, mood, updated_at FROM last WHERE op = 'ups
 """
 
 
+def with_next_change(changes: DataFrame) -> DataFrame:
+    """Each change with ``valid_to``, the updated_at of the song's next change by (updated_at, update_id).
+
+    The next change is found within the same (song, hour) first, and for an
+    hour's last change in the song's next active hour, so no window holds
+    more than one song-hour of changes, or one row per active hour of a song,
+    however often one song changes.
+    """
+    in_hour = Window.partitionBy("song_id", "_hour").orderBy("updated_at", "update_id")
+    hours = Window.partitionBy("song_id").orderBy("_hour")
+    rows = changes.withColumn("_hour", F.date_trunc("hour", "updated_at")).withColumn(
+        "_next_in_hour", F.lead("updated_at").over(in_hour)
+    )
+    next_hour = (
+        rows.groupBy("song_id", "_hour")
+        .agg(F.min("updated_at").alias("_first"))
+        .withColumn("_next_hour_first", F.lead("_first").over(hours))
+        .select("song_id", "_hour", "_next_hour_first")
+    )
+    return (
+        rows.join(next_hour, ["song_id", "_hour"])
+        .withColumn("valid_to", F.coalesce("_next_in_hour", "_next_hour_first"))
+        .drop("_hour", "_next_in_hour", "_next_hour_first")
+    )
+
+
 def catalog_history(songs: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every song with its validity interval [valid_from, valid_to).
 
@@ -141,9 +167,8 @@ def catalog_history(songs: DataFrame, updates: DataFrame) -> DataFrame:
     a version but are not versions themselves.
     """
     changes = valid_changes(updates)
-    per_song = Window.partitionBy("song_id").orderBy("updated_at", "update_id")
     versions = (
-        changes.withColumn("valid_to", F.lead("updated_at").over(per_song))
+        with_next_change(changes)
         .where(F.col("op") == "upsert")
         .select("song_id", "update_id", "title", "artist", "genre", "mood",
                 F.col("updated_at").alias("valid_from"), "valid_to")
