@@ -1,10 +1,11 @@
 """The catalog as a table that change batches are merged into.
 
 The table keeps the merge state (catalog rows plus delete tombstones and
-the change that decided each song) as numbered Parquet versions: merging
-batch N writes version N from the latest earlier version, so a stop at any
-point leaves a consistent table, and redoing the same batch rewrites the
-same version. Unknown change ops go to a quarantine folder.
+the change that decided each song) as numbered, write-once Parquet
+versions: merging batch N writes version N from the latest earlier
+version, so a stop at any point leaves a consistent table, and redoing a
+batch whose version is already committed changes nothing. Unknown change
+ops go to a quarantine table, versioned the same way.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def merge_into_catalog_table(spark: SparkSession, path: str, updates: DataFrame,
     base = max(v for v in earlier if v < version)
     merged = merge_changes(versioned.read_version(spark, path, base), updates)
     if quarantine_path is not None:
-        quarantined_changes(updates).write.mode("overwrite").parquet(f"{quarantine_path}/batch={version}")
+        versioned.write_version(quarantined_changes(updates), quarantine_path, version)
     versioned.write_version(merged, path, version)
     return version
 
@@ -42,3 +43,8 @@ def merge_into_catalog_table(spark: SparkSession, path: str, updates: DataFrame,
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     """Current catalog rows of the table: song_id, title, artist, genre, mood, updated_at."""
     return catalog_view(versioned.read_version(spark, path))
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame | None:
+    """Every quarantined change with the table version whose merge rejected it; None if none was written."""
+    return versioned.read_versions(spark, quarantine_path, column="version")

@@ -8,8 +8,9 @@ the six aggregated report folders from them, so the work per batch follows
 the aggregates, not the whole log. A second streaming query appends the
 enriched plays to the enriched_logs folder through Spark's file sink, whose
 commit log lets readers see each batch exactly once. Both queries keep
-their progress in checkpoints; after a stop they resume where they were,
-and a redone batch rewrites the same versions and folders.
+their progress in checkpoints; after a stop they resume where they were;
+a redone batch finds its aggregate versions committed and rewrites the
+report folders from them.
 """
 
 from __future__ import annotations

@@ -32,6 +32,9 @@ _READ = {"nullValue": "\u0000", "multiLine": "true", "ignoreLeadingWhiteSpace":
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with ``df`` as CSV part files, each with a header.
 
+    Replacing means Spark removes what the folder held before: pass a
+    folder that belongs to this output.
+
     Values are written exactly: surrounding spaces are kept and an empty
     string is written as a quoted empty field, so it reads back distinct
     from null. A frame without rows still writes a header-only file.

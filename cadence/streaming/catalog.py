@@ -14,7 +14,7 @@ def stream_catalog_upsert(spark: SparkSession, source: str, songs: DataFrame, ta
     """Merge each arriving batch of changes into the catalog table at ``table``.
 
     Batch N becomes table version N + 1 (version 0 is the base catalog), so
-    a batch redone after a stop rewrites its own version. The merge rule
+    a batch redone after a stop finds its version already committed. The merge rule
     (latest updated_at, then highest update_id, wins) makes late and
     redelivered changes harmless; unknown ops go to ``quarantine``.
     """

@@ -1,7 +1,7 @@
 """Streaming ingest of play-file CSV lines, exactly once across restarts.
 
 Lines of one file may arrive in any batches, and a line can only be judged
-against its file's header. Every batch first stores its lines (one partition
+against its file's header. Every batch first stores its lines (one version
 per batch); a line is then judged in the batch where both it and its
 file's header have arrived, so each line is emitted exactly once.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.schemas import CSV_LINES_SCHEMA
+from cadence.sources import versioned
 from cadence.sources.csv_lines import PLAY_PREFIX, classify_play_lines, quarantine, valid_plays
 from cadence.streaming.common import file_stream, run_until_caught_up
 
@@ -24,10 +25,8 @@ def stream_play_csv_ingest(spark: SparkSession, source: str, out: str, checkpoin
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.where(F.col("file").startswith(PLAY_PREFIX)).write.mode("overwrite").parquet(
-            f"{staged}/batch={batch_id}"
-        )
-        seen = session.read.parquet(staged).where(F.col("batch") <= batch_id)
+        versioned.write_version(batch.where(F.col("file").startswith(PLAY_PREFIX)), staged, batch_id)
+        seen = versioned.read_versions(session, staged, upto=batch_id, column="batch")
         headers = seen.where(F.col("line_no") == 1).select("file", F.col("batch").alias("_header_batch"))
         touched = seen.where(F.col("batch") == batch_id).select("file").union(
             headers.where(F.col("_header_batch") == batch_id).select("file")
@@ -40,13 +39,14 @@ def stream_play_csv_ingest(spark: SparkSession, source: str, out: str, checkpoin
         due = classified.where(
             F.col("_header_batch").isNotNull() & (F.greatest("batch", "_header_batch") == batch_id)
         ).drop("batch", "_header_batch")
-        due.write.mode("overwrite").parquet(f"{out}/classified/batch={batch_id}")
+        versioned.write_version(due, f"{out}/classified", batch_id)
 
     run_until_caught_up(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each))
 
 
 def read_classified(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/classified").drop("batch")
+    """Every judged line: file, line_no, line, status, reason and the typed fields."""
+    return versioned.read_versions(spark, f"{out}/classified", column="batch").drop("batch")
 
 
 def read_valid(spark: SparkSession, out: str) -> DataFrame:

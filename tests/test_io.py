@@ -203,3 +203,19 @@ def test_song_lines_match_python_csv_parser(spark, data_root, folder_name):
             start = reader.line_num + 1
     got = {tuple(r) for r in csv_lines.ingest_song_lines(lines).collect()}
     assert got == expected
+
+
+def test_versions_are_written_once_and_uncommitted_attempts_ignored(spark, scratch):
+    from cadence.sources import versioned
+
+    path = fresh(scratch, "versions")
+    versioned.write_version(spark.createDataFrame([(1,)], "x int"), path, 0)
+    versioned.write_version(spark.createDataFrame([(2,)], "x int"), path, 0)
+    assert [r.x for r in versioned.read_version(spark, path, 0).collect()] == [1]
+    # A folder without a commit marker, as a stopped attempt leaves it, is never read.
+    os.makedirs(os.path.join(path, "v=1-deadbeef"))
+    assert versioned.committed_versions(spark, path) == [0]
+    versioned.write_version(spark.createDataFrame([(3,)], "x int"), path, 1)
+    assert [r.x for r in versioned.read_version(spark, path).collect()] == [3]
+    both = versioned.read_versions(spark, path, column="v")
+    assert sorted((r.x, r.v) for r in both.collect()) == [(1, 0), (3, 1)]
