@@ -13,8 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises if the session has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder: ``spark.checkpoint.dir``, else the one set on its SparkContext.
+
+    Raises if neither is set.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return root.rstrip("/")
