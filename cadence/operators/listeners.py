@@ -144,10 +144,11 @@ SELECT user_id, mood, plays, plays / sum(plays) OVER (PARTITION BY user_id) AS s
 """
 
 
-def genre_loyalty(enriched: DataFrame) -> DataFrame:
+def genre_loyalty(enriched: DataFrame, top: int | None = None) -> DataFrame:
     """Every user's plays in their top genre divided by all their enriched plays.
 
-    Sorted by loyalty_score descending, then user_id.
+    Sorted by loyalty_score descending, then user_id; ``top`` keeps only the
+    first rows, as a quick look at the most loyal listeners.
     """
     per_genre = (
         enriched.where(F.col("user_id").isNotNull())
