@@ -155,7 +155,8 @@ def genre_loyalty(enriched: DataFrame, top: int | None = None) -> DataFrame:
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"))
     )
-    return loyalty_from_counts(per_genre)
+    scores = loyalty_from_counts(per_genre)
+    return scores.limit(top) if top is not None else scores
 
 
 def loyalty_from_counts(per_genre: DataFrame) -> DataFrame:
