@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from cadence.functions.labels import canonical_label
 from cadence.schemas import ENRICHED_COLUMNS, GENRES, MOODS, SONG_COLUMNS
 
@@ -201,22 +201,24 @@ SELECT *, valid_to IS NULL AS is_current FROM h
 def enrich_as_of(plays: DataFrame, history: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each play joined to the version of its song valid at the play's time.
 
-    An equi-join on song_id with the validity interval as join condition; a
-    play with a null time matches the song's current versions. The history
-    is broadcast when provably small; otherwise the join shuffles on song_id
-    and adaptive execution splits the hot songs' partitions.
+    An equi-join on song_id filtered by the validity interval; a play with
+    a null time matches the song's current versions. The history is
+    broadcast when provably small; otherwise the join shuffles on song_id,
+    with the hot songs' plays joined in place by broadcast.
     """
-    h = bounded_broadcast(history.select("song_id", "title", "artist", "genre", "mood", "valid_from", "valid_to"),
-                          broadcast_rows)
-    ts, vf, vt = F.col("p.timestamp"), F.col("h.valid_from"), F.col("h.valid_to")
+    h = history.select(
+        "song_id", F.col("title").alias("_title"), F.col("artist").alias("_artist"), F.col("genre").alias("_genre"),
+        F.col("mood").alias("_mood"), "valid_from", "valid_to",
+    )
+    ts, vf, vt = F.col("timestamp"), F.col("valid_from"), F.col("valid_to")
     in_interval = (vf.isNull() | (vf <= ts)) & (vt.isNull() | (ts < vt))
-    cond = (F.col("p.song_id") == F.col("h.song_id")) & (
+    matched = join_dimension(plays, h, "song_id", broadcast_rows).where(
         (ts.isNotNull() & in_interval) | (ts.isNull() & vt.isNull())
     )
-    joined = plays.alias("p").join(h.alias("h"), cond, "inner")
-    return joined.select(
-        F.col("p.song_id").alias("song_id"), "p.user_id", "p.timestamp", "p.duration_sec",
-        "h.title", "h.artist", "h.genre", "h.mood",
+    return matched.select(
+        "song_id", "user_id", "timestamp", "duration_sec",
+        F.col("_title").alias("title"), F.col("_artist").alias("artist"),
+        F.col("_genre").alias("genre"), F.col("_mood").alias("mood"),
     ).select(*ENRICHED_COLUMNS)
 
 
