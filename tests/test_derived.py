@@ -182,3 +182,13 @@ def test_recommendations_do_not_depend_on_bucket_size(odd):
     large = recommend_for(cohort, history, songs, bucket_size=1_000_000)
     assert small.count() > 0
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [None, 1, 50])
+def test_sessions_are_the_same_for_every_split_of_heavy_listeners(odd, max_rows):
+    from cadence.operators.sessions import listening_sessions
+
+    plays, _ = odd
+    split = listening_sessions(plays, max_listener_rows=max_rows)
+    whole = listening_sessions(plays, max_listener_rows=10**12)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
