@@ -42,16 +42,3 @@ def export_plays_csv(spark: SparkSession, plays: DataFrame, path: str) -> DataFr
     """Replace ``path`` with the plays as CSV in the exchange layout and read them back."""
     write_csv(plays.select(*PLAY_COLUMNS), path)
     return read_logs(spark, path)
-
-
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as (file, line_no, line) rows, one per line.
-
-    Each file is read whole by one task, which suits export files of bounded
-    size; the line feed is removed and a carriage return kept, as in raw lines.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value"
-    )
-    lines = files.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("i", "line"))
-    return lines.select("file", (F.col("i") + 1).cast("int").alias("line_no"), "line")

@@ -176,7 +176,10 @@ def test_export_reads_back_and_ingests_without_quarantine(spark, scratch, data_r
     path = fresh(scratch, "export")
     back = archive.export_plays_csv(spark, plays, path)
     assert rows_of(back) == rows_of(plays)
-    lines = archive.lines_of_files(spark, path).select(
+    # The export is small here, so each file is read whole to number its lines.
+    whole = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    numbered = whole.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("i", "line"))
+    lines = numbered.select("file", (F.col("i") + 1).cast("int").alias("line_no"), "line").select(
         F.monotonically_increasing_id().alias("line_id"),
         F.concat(F.lit("listening_logs/"), F.regexp_extract("file", "([^/]+)$", 1)).alias("file"),
         "line_no", "line",
