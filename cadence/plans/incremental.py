@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.joins import bounded_broadcast
 from cadence.functions.time import week_start_timestamp
+from cadence.operators.recommend import indexed_candidates
 from cadence.plans.report import REPORTS
 from cadence.plans.report_aggregates import aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
 from cadence.schemas import CSV_TIMESTAMP_FORMAT, ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
@@ -45,6 +46,8 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
         .option("path", f"{out_dir}/enriched_logs")
     )
 
+    candidates = indexed_candidates(songs, "Happy")
+
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         merged = {}
@@ -55,7 +58,7 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
             old = versioned.read_version(session, table, prev) if prev is not None else None
             versioned.write_version(merge_aggregate(name, old, agg), table, batch_id)
             merged[name] = versioned.read_version(session, table, batch_id)
-        for name, frame in results_from_aggregates(merged, songs).items():
+        for name, frame in results_from_aggregates(merged, songs, candidates=candidates).items():
             write_csv(frame, f"{out_dir}/{name}")
 
     plays = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch)

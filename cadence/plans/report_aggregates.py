@@ -71,8 +71,13 @@ def merge_aggregate(name: str, old: DataFrame | None, new: DataFrame) -> DataFra
 
 
 def results_from_aggregates(aggs: dict, songs: DataFrame, mood_threshold: float = 0.3, loyalty_threshold: float = 0.6,
-                            k: int = 10, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> dict:
-    """The six aggregated report results, with the same columns and order as their own queries."""
+                            k: int = 10, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                            candidates: DataFrame | None = None) -> dict:
+    """The six aggregated report results, with the same columns and order as their own queries.
+
+    ``candidates`` may pass the Happy songs already numbered, when many
+    reports share one catalog.
+    """
     ug = aggs["user_genre"]
     totals = ug.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("n").alias("total"))
     cohort = (
@@ -95,7 +100,8 @@ def results_from_aggregates(aggs: dict, songs: DataFrame, mood_threshold: float
         .select("song_id", "title", "artist", "plays")
         .orderBy(F.desc("plays"), F.asc_nulls_first("song_id"), F.asc_nulls_first("title"), F.asc_nulls_first("artist"))
         .limit(k),
-        "happy_recommendations": recommend_for(cohort, aggs["heard"], songs, "Happy", 3, broadcast_rows),
+        "happy_recommendations": recommend_for(cohort, aggs["heard"], songs, "Happy", 3, broadcast_rows,
+                                               indexed=candidates),
         "genre_loyalty_scores": loyalty.where(F.col("loyalty_score") > F.lit(loyalty_threshold))
         .orderBy(F.desc("loyalty_score"), F.asc("user_id")),
         "night_owl_users": aggs["night"].select("user_id", F.col("n").alias("night_listens"))
