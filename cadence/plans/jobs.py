@@ -25,223 +25,278 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play joined to its song's catalog rows; plays of null or unknown songs dropped."""
     return _enriched(spark, folder)
 
 
 def user_favorite_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's most-played genres, ties kept."""
     return listeners.favorite_genres(_enriched(spark, folder))
 
 
 def avg_listen_time_per_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded mean seconds listened per played, catalogued song."""
     return song_ops.avg_listen_time(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def top_songs_this_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-played songs since Monday of the current week."""
     return song_ops.top_songs_this_week(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def sad_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners with more than 30% of their plays in Sad songs."""
     return listeners.mood_listeners(_enriched(spark, folder))
 
 
 def happy_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three unheard Happy songs for each Sad-leaning listener."""
     return recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
 
 
 def loyalty_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listener's share of plays in their top genre."""
     return listeners.genre_loyalty(_enriched(spark, folder))
 
 
 def genre_loyalty_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners whose top-genre share is above 0.6."""
     return listeners.loyal_users(_enriched(spark, folder))
 
 
 def night_owl_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per listener between 00:00 and 04:59."""
     return listeners.night_owls(read_plays(spark, folder))
 
 
 def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of recommendations each recommended listener received."""
     return recommend.recommendation_counts(happy_recommendations(spark, folder))
 
 
 def user_total_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched plays per listener."""
     return listeners.user_total_plays(_enriched(spark, folder))
 
 
 def user_sad_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched plays of Sad songs per listener."""
     return listeners.user_mood_plays(_enriched(spark, folder), "Sad")
 
 
 def user_genre_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched plays per listener and genre."""
     return listeners.user_genre_plays(_enriched(spark, folder))
 
 
 def user_max_genre_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's largest per-genre play count."""
     return listeners.user_max_genre_plays(_enriched(spark, folder))
 
 
 def user_song_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (listener, song) pairs of enriched plays."""
     return listeners.user_song_history(_enriched(spark, folder))
 
 
 def happy_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose mood is exactly Happy."""
     return song_ops.mood_songs(read_songs(spark, folder), "Happy")
 
 
 def unheard_happy_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Sad-leaning listener paired with every Happy catalog row they never played."""
     return recommend.unheard_mood_songs(_enriched(spark, folder), read_songs(spark, folder))
 
 
 def mood_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and share of plays per listener and mood."""
     return listeners.mood_share_by_user(_enriched(spark, folder))
 
 
 def user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listener with volume, reach, night plays, favourite genre, loyalty and Sad share."""
     return listeners.user_profile(read_plays(spark, folder), _enriched(spark, folder))
 
 
 def weekly_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-played songs of every Monday-to-Sunday week."""
     return song_ops.weekly_top_songs(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def song_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-song plays, listeners, first and last play and seconds listened."""
     return song_ops.song_popularity(read_plays(spark, folder))
 
 
 def listen_time_percentiles_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of seconds listened per song."""
     return song_ops.listen_time_percentiles(read_plays(spark, folder))
 
 
 def rising_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs whose plays grew most into the last week of the log's span."""
     return song_ops.rising_songs(read_plays(spark, folder))
 
 
 def song_discovery_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """New listeners per song and week of their first play."""
     return song_ops.song_discovery_by_week(read_plays(spark, folder))
 
 
 def catalog_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the catalog's defects."""
     return quality.catalog_data_quality(read_songs(spark, folder))
 
 
 def play_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the play log's defects."""
     return quality.play_data_quality(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def duplicate_play_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Play rows occurring more than once, with their number of copies."""
     return quality.duplicate_play_rows(read_plays(spark, folder))
 
 
 def orphan_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays of song ids missing from the catalog, per song id."""
     return quality.orphan_plays(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def unplayed_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog songs no play names."""
     return quality.unplayed_songs(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def catalog_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with canonical genre and mood spellings and conflicting ids flagged."""
     return catalog.normalize_catalog(read_songs(spark, folder))
 
 
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every song with its validity interval."""
     return catalog.catalog_history(read_songs(spark, folder), read_song_updates(spark, folder))
 
 
 def enriched_logs_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each play joined to the version of its song valid when it was played."""
     history = catalog.catalog_history(read_songs(spark, folder), read_song_updates(spark, folder))
     return catalog.enrich_as_of(read_plays(spark, folder), history)
 
 
 def daily_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays, listeners, songs and seconds listened."""
     return activity.daily_plays(read_plays(spark, folder))
 
 
 def hourly_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per listener and hour of day."""
     return activity.hourly_listening_profile(read_plays(spark, folder))
 
 
 def rolling_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and trailing seven-day distinct listeners."""
     return activity.rolling_active_listeners(read_plays(spark, folder))
 
 
 def first_play_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly retention of listeners by the week of their first play."""
     return activity.first_play_cohort_retention(read_plays(spark, folder))
 
 
 def plays_per_user_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners per power-of-two bucket of their play count."""
     return activity.plays_per_user_histogram(read_plays(spark, folder))
 
 
 def top_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred listeners with most plays."""
     return activity.top_listeners(read_plays(spark, folder))
 
 
 def most_replayed_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's most-played song and their distinct songs."""
     return activity.most_replayed_song(read_plays(spark, folder))
 
 
 def genre_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched plays per genre and hour of day, with the genre's share."""
     return genres.genre_hour_heatmap(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def genre_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly plays per genre, share of the week and the week before."""
     return genres.genre_weekly_trend(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def weekly_favorite_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's most-played genres in every week, ties kept."""
     return genres.weekly_favorite_genre(_enriched(spark, folder))
 
 
 def artist_play_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-artist plays, listeners and songs."""
     return artists.artist_play_stats(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def artist_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's three most-played songs."""
     return artists.artist_top_songs(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions split wherever more than 30 minutes pass between play starts."""
     return sessions.listening_sessions(read_plays(spark, folder))
 
 
 def session_stats_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-listener session count, mean plays per session and longest session."""
     return sessions.session_stats_per_user(sessions.listening_sessions(read_plays(spark, folder)))
 
 
 def approx_listeners_per_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per song (HyperLogLog++)."""
     return approx.approx_listeners_per_song(read_plays(spark, folder))
 
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per day (HyperLogLog++)."""
     return approx.approx_daily_listeners(read_plays(spark, folder))
 
 
 def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct songs per listener (HyperLogLog++)."""
     return approx.approx_distinct_songs_per_user(read_plays(spark, folder))
 
 
 def approx_duration_quantiles_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of seconds listened per song."""
     return approx.approx_duration_quantiles(read_plays(spark, folder))
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs holding at least 1% of all plays."""
     return approx.heavy_hitter_songs(read_plays(spark, folder))
 
 
 def play_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed plays parsed from the play-file CSV lines, invalid lines left out."""
     return csv_lines.ingest_play_lines(read_csv_lines(spark, folder))
 
 
 def catalog_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed catalog rows parsed from the catalog-file CSV lines, records spanning lines rebuilt."""
     return csv_lines.ingest_song_lines(read_csv_lines(spark, folder))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of a report run."""
     return report.run_summary(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the play log, catalog and enriched views, counted through SQL."""
     return views.view_row_counts(spark, read_plays(spark, folder), read_songs(spark, folder))
 
 
@@ -261,10 +316,12 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_play_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays archived as Parquet partitioned by play date; rows per date read back."""
     return archive.archive_plays(spark, read_plays(spark, folder), job_folder(spark, "play_archive"))
 
 
 def play_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays exported as CSV in the exchange layout and read back."""
     return archive.export_plays_csv(spark, read_plays(spark, folder), job_folder(spark, "play_export"))
 
 
@@ -274,26 +331,32 @@ def synth_listening_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def song_co_listen_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of songs sharing at least ten listeners."""
     return colisten.co_listen_pairs(read_plays(spark, folder))
 
 
 def similar_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each song's ten most similar songs by Jaccard similarity of listeners."""
     return colisten.similar_songs(read_plays(spark, folder))
 
 
 def artist_listener_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's five most overlapping artists by Jaccard similarity of listeners."""
     return colisten.artist_listener_overlap(_enriched(spark, folder))
 
 
 def song_co_listen_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of songs connected by shared listeners."""
     return colisten.song_co_listen_components(read_plays(spark, folder))
 
 
 def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unheard songs per listener from implicit-feedback ALS."""
     return learning.als_recommendations(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def listener_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Listener taste segments from k-means over genre and mood shares."""
     return learning.listener_taste_clusters(spark, _enriched(spark, folder))
 
 
