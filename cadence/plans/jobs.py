@@ -14,7 +14,8 @@ from cadence.operators import activity, approx, artists, catalog, colisten, genr
 from cadence.operators import recommend, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
-from cadence.plans import catalog_table, report, views
+from cadence.functions.time import week_start_timestamp
+from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
@@ -115,8 +116,13 @@ def mood_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per listener with volume, reach, night plays, favourite genre, loyalty and Sad share."""
-    return listeners.user_profile(read_plays(spark, folder), _enriched(spark, folder))
+    """One row per listener with volume, reach, night plays, favourite genre, loyalty and Sad share.
+
+    Computed from one checkpointed pass of per-(listener, song) statistics.
+    """
+    plays = read_plays(spark, folder)
+    pairs = report_aggregates.pair_statistics(plays, week_start_timestamp(None)).checkpoint(eager=True)
+    return report_aggregates.profile_from_pairs(pairs, read_songs(spark, folder))
 
 
 def weekly_top_songs(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.enrich import enrich
-from cadence.operators.listeners import favorite_genres, loyal_users, mood_listeners, night_owls
+from cadence.operators.listeners import favorite_genres, loyal_users, night_owls
 from cadence.operators.recommend import recommend_unheard
 from cadence.functions.time import week_start_timestamp
 from cadence.operators.songs import avg_listen_time, mood_songs, top_songs_this_week
-from cadence.plans.report_aggregates import aggregates_from_pairs, pair_statistics, results_from_aggregates
+from cadence.plans.report_aggregates import aggregates_from_pairs, mood_cohort, pair_statistics, results_from_aggregates
 from cadence.sources.csv_files import read_csv, write_csv
 
 REPORTS = [
@@ -71,13 +71,19 @@ def write_report(spark: SparkSession, plays: DataFrame, songs: DataFrame, out_di
 
 
 def run_summary(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """metric, value: cohort users, candidate songs, recommendations and loyal users."""
-    enriched = enrich(plays, songs)
+    """metric, value: cohort users, candidate songs, recommendations and loyal users.
+
+    All four figures come from one checkpointed pass of per-(listener, song)
+    statistics, like the report itself.
+    """
+    pairs = pair_statistics(plays, week_start_timestamp(None)).checkpoint(eager=True)
+    aggs = aggregates_from_pairs(pairs, songs)
+    results = results_from_aggregates(aggs, songs)
     parts = {
-        "sad_listeners": mood_listeners(enriched),
+        "sad_listeners": mood_cohort(aggs),
         "happy_songs": mood_songs(songs, "Happy"),
-        "recommendations": recommend_unheard(enriched, songs),
-        "loyal_users": loyal_users(enriched),
+        "recommendations": results["happy_recommendations"],
+        "loyal_users": results["genre_loyalty_scores"],
     }
     rows = [
         df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")

@@ -29,7 +29,8 @@ AGGREGATE_KEYS = {
 
 
 def pair_statistics(plays: DataFrame, week_start: Column, night_start: int = 0, night_end: int = 5) -> DataFrame:
-    """Per (user_id, song_id), nulls included: plays, night plays, plays since week_start, duration sum and count."""
+    """Per (user_id, song_id), nulls included: plays, night plays, plays since week_start, duration sum
+    and count, and the first and last play time."""
     h = F.hour("timestamp")
     return plays.groupBy("user_id", "song_id").agg(
         F.count("*").alias("n"),
@@ -37,6 +38,8 @@ def pair_statistics(plays: DataFrame, week_start: Column, night_start: int = 0,
         F.count_if(F.col("timestamp") >= week_start).alias("week_n"),
         F.sum("duration_sec").cast("bigint").alias("dur_sum"),
         F.count("duration_sec").alias("dur_n"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
     )
 
 
@@ -70,6 +73,16 @@ def merge_aggregate(name: str, old: DataFrame | None, new: DataFrame) -> DataFra
     return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
+def mood_cohort(aggs: dict, threshold: float = 0.3) -> DataFrame:
+    """Listeners whose share of enriched plays in Sad songs is above ``threshold``."""
+    totals = aggs["user_genre"].where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("n").alias("total"))
+    return (
+        totals.join(aggs["user_sad"].withColumnRenamed("n", "sad"), "user_id", "left")
+        .where(F.coalesce(F.col("sad"), F.lit(0)) / F.col("total") > F.lit(threshold))
+        .select("user_id")
+    )
+
+
 def results_from_aggregates(aggs: dict, songs: DataFrame, mood_threshold: float = 0.3, loyalty_threshold: float = 0.6,
                             k: int = 10, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                             candidates: DataFrame | None = None) -> dict:
@@ -79,12 +92,7 @@ def results_from_aggregates(aggs: dict, songs: DataFrame, mood_threshold: float
     reports share one catalog.
     """
     ug = aggs["user_genre"]
-    totals = ug.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("n").alias("total"))
-    cohort = (
-        totals.join(aggs["user_sad"].withColumnRenamed("n", "sad"), "user_id", "left")
-        .where(F.coalesce(F.col("sad"), F.lit(0)) / F.col("total") > F.lit(mood_threshold))
-        .select("user_id")
-    )
+    cohort = mood_cohort(aggs, mood_threshold)
     durations = aggs["song_duration"].where(F.col("n") > 0).select(
         "song_id", F.try_divide(F.col("dur_sum").cast("double"), F.col("dur_n")).alias("avg_duration_sec")
     )
@@ -107,3 +115,34 @@ def results_from_aggregates(aggs: dict, songs: DataFrame, mood_threshold: float
         "night_owl_users": aggs["night"].select("user_id", F.col("n").alias("night_listens"))
         .orderBy(F.desc("night_listens"), F.asc_nulls_first("user_id")),
     }
+
+
+def profile_from_pairs(pairs: DataFrame, songs: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """One row per non-null listener from pair statistics: the columns of ``listeners.user_profile``."""
+    known_users = pairs.where(F.col("user_id").isNotNull())
+    raw = known_users.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("total_plays"),
+        F.count("song_id").alias("distinct_songs"),
+        F.sum("dur_sum").cast("bigint").alias("listened_sec"),
+        F.sum("night_n").cast("bigint").alias("night_plays"),
+        F.min("first_ts").alias("first_play"),
+        F.max("last_ts").alias("last_play"),
+    )
+    catalog = bounded_broadcast(songs.select("song_id", "genre", "mood"), broadcast_rows)
+    per_genre = (
+        known_users.join(catalog, "song_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("mood") == "Sad", F.col("n")).otherwise(0)).alias("sad"))
+    )
+    pick = F.struct((-F.col("n")).alias("neg_n"), F.col("genre").isNull().alias("null_genre"), F.col("genre"))
+    taste = per_genre.groupBy("user_id").agg(
+        F.sum("n").alias("known_plays"),
+        F.min(pick).getField("genre").alias("favorite_genre"),
+        (F.max("n") / F.sum("n")).alias("loyalty_score"),
+        (F.sum("sad") / F.sum("n")).alias("sad_share"),
+    )
+    return raw.join(taste, "user_id", "left").select(
+        "user_id", "total_plays", "distinct_songs", "listened_sec", "night_plays", "first_play", "last_play",
+        F.coalesce(F.col("known_plays"), F.lit(0)).cast("bigint").alias("known_plays"),
+        "favorite_genre", "loyalty_score", "sad_share",
+    )

@@ -192,3 +192,19 @@ def test_sessions_are_the_same_for_every_split_of_heavy_listeners(odd, max_rows)
     split = listening_sessions(plays, max_listener_rows=max_rows)
     whole = listening_sessions(plays, max_listener_rows=10**12)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_run_summary_equals_the_individual_queries(spark, odd):
+    from cadence.operators.listeners import loyal_users as loyal
+    from cadence.operators.songs import mood_songs
+    from cadence.plans.report import run_summary
+
+    plays, songs = odd
+    enriched = enrich(plays, songs)
+    got = {r.metric: r.value for r in run_summary(plays, songs).collect()}
+    assert got == {
+        "sad_listeners": mood_listeners(enriched).count(),
+        "happy_songs": mood_songs(songs, "Happy").count(),
+        "recommendations": recommend_unheard(enriched, songs).count(),
+        "loyal_users": loyal(enriched).count(),
+    }
