@@ -208,3 +208,17 @@ def test_run_summary_equals_the_individual_queries(spark, odd):
         "recommendations": recommend_unheard(enriched, songs).count(),
         "loyal_users": loyal(enriched).count(),
     }
+
+
+def test_recommendations_with_hot_key_joins_equal_broadcast_joins(spark, odd):
+    plays, songs = odd
+    enriched = enrich(plays, songs)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = recommend_unheard(enriched, songs, broadcast_rows=30, threshold=0.0)
+        plain = recommend_unheard(enriched, songs, threshold=0.0)
+        assert split.count() > 0
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
