@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_dimension
 from cadence.operators.listeners import favorite_genres_from_counts, loyalty_from_counts
 from cadence.operators.recommend import recommend_for
 from cadence.operators.songs import attach_catalog_counts
@@ -45,8 +45,7 @@ def pair_statistics(plays: DataFrame, week_start: Column, night_start: int = 0,
 
 def aggregates_from_pairs(pairs: DataFrame, songs: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> dict:
     """The six report aggregates from pair statistics."""
-    catalog = bounded_broadcast(songs.select("song_id", "genre", "mood"), broadcast_rows)
-    known = pairs.join(catalog, "song_id")
+    known = join_dimension(pairs, songs.select("song_id", "genre", "mood"), "song_id", broadcast_rows)
     with_song = pairs.where(F.col("song_id").isNotNull())
     return {
         "user_genre": known.groupBy("user_id", "genre").agg(F.sum("n").cast("bigint").alias("n")),
@@ -128,9 +127,8 @@ def profile_from_pairs(pairs: DataFrame, songs: DataFrame, broadcast_rows: int |
         F.min("first_ts").alias("first_play"),
         F.max("last_ts").alias("last_play"),
     )
-    catalog = bounded_broadcast(songs.select("song_id", "genre", "mood"), broadcast_rows)
     per_genre = (
-        known_users.join(catalog, "song_id")
+        join_dimension(known_users, songs.select("song_id", "genre", "mood"), "song_id", broadcast_rows)
         .groupBy("user_id", "genre")
         .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("mood") == "Sad", F.col("n")).otherwise(0)).alias("sad"))
     )
