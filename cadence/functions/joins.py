@@ -56,6 +56,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | No
     meet the dimension rows of those keys by broadcast, so no task receives
     a hot key's rows. If the hot keys' dimension rows exceed ``max_rows``,
     the plain shuffle join is used and adaptive execution splits skew.
+    The size probes run ``dim``: pass a table scan or a checkpointed frame,
+    not an aggregation that would be computed twice.
     """
     if max_rows and has_at_most(dim, max_rows):
         return fact.join(F.broadcast(dim), key)
