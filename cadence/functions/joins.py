@@ -61,7 +61,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | No
     """
     if max_rows and has_at_most(dim, max_rows):
         return fact.join(F.broadcast(dim), key)
-    hot = F.broadcast(hot_keys(fact, key, share))
+    # At most 1 / share rows; checkpointed so the four uses below read it instead of rescanning ``fact``.
+    hot = F.broadcast(hot_keys(fact, key, share).checkpoint(eager=True))
     hot_dim = dim.join(hot, key, "left_semi")
     if not (max_rows and has_at_most(hot_dim, max_rows)):
         return fact.join(dim, key)
