@@ -18,6 +18,7 @@ from cadence.functions.time import week_start_timestamp
 from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
+from cadence.schemas import SONG_COLUMNS
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 
 
@@ -26,8 +27,13 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every play joined to its song's catalog rows; plays of null or unknown songs dropped."""
-    return _enriched(spark, folder)
+    """Every play joined to its song's catalog rows; plays of null or unknown songs dropped.
+
+    Written as a Parquet table under the shared folder and read back from it.
+    """
+    path = job_folder(spark, "enriched_logs")
+    _enriched(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_favorite_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +57,15 @@ def sad_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def happy_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to three unheard Happy songs for each Sad-leaning listener."""
-    return recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
+    """Up to three unheard Happy songs for each Sad-leaning listener.
+
+    Written as CSV (a header-only file when nothing qualifies) and read back
+    with its declared types.
+    """
+    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
+    path = job_folder(spark, "happy_recommendations")
+    csv_files.write_csv(recs, path)
+    return csv_files.read_csv(spark, path, recs.schema)
 
 
 def loyalty_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +85,8 @@ def night_owl_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of recommendations each recommended listener received."""
-    return recommend.recommendation_counts(happy_recommendations(spark, folder))
+    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
+    return recommend.recommendation_counts(recs)
 
 
 def user_total_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,14 +300,40 @@ def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_hitter_songs(read_plays(spark, folder))
 
 
+def _store_classified(spark: SparkSession, classified: DataFrame, name: str, expected_rows: int | None) -> DataFrame:
+    """Write judged lines partitioned by status, check they account for the input, return them."""
+    path = job_folder(spark, name)
+    classified.write.partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    if expected_rows is not None:
+        counted = stored.count()
+        if counted != expected_rows:
+            raise RuntimeError(f"{name}: {counted} judged lines for {expected_rows} input lines")
+    return stored
+
+
 def play_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed plays parsed from the play-file CSV lines, invalid lines left out."""
-    return csv_lines.ingest_play_lines(read_csv_lines(spark, folder))
+    """Typed plays parsed from the play-file CSV lines.
+
+    Every line is stored as valid, quarantined (with its reason) or skipped,
+    partitioned by status; the three must add up to the input lines. Returns
+    the valid plays.
+    """
+    lines = read_csv_lines(spark, folder)
+    expected = lines.where(F.col("file").startswith(csv_lines.PLAY_PREFIX)).count()
+    stored = _store_classified(spark, csv_lines.classify_play_lines(lines), "play_csv_ingest", expected)
+    return csv_lines.valid_plays(stored)
 
 
 def catalog_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalog rows parsed from the catalog-file CSV lines, records spanning lines rebuilt."""
-    return csv_lines.ingest_song_lines(read_csv_lines(spark, folder))
+    """Typed catalog rows parsed from the catalog-file CSV lines, records spanning lines rebuilt.
+
+    Every record is stored as valid or quarantined with its reason; returns
+    the valid rows.
+    """
+    stored = _store_classified(spark, csv_lines.classify_song_records(read_csv_lines(spark, folder)),
+                               "catalog_csv_ingest", None)
+    return stored.where(F.col("status") == "valid").select("file", "line_no", *SONG_COLUMNS)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,28 +347,43 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listening_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the seven report folders under a fresh shared folder; return their read-back counts."""
+    """Write the seven report folders under a fresh shared folder, twice; return their read-back counts.
+
+    The second run replaces every folder of the first, so the counts read
+    back are those of one run.
+    """
     out_dir = job_folder(spark, "listening_report")
-    return report.write_report(spark, read_plays(spark, folder), read_songs(spark, folder), out_dir)
+    plays, songs = read_plays(spark, folder), read_songs(spark, folder)
+    report.write_report(spark, plays, songs, out_dir)
+    return report.write_report(spark, plays, songs, out_dir)
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog table, merge the change feed into it and return its rows."""
     table = job_folder(spark, "catalog_table")
+    updates = read_song_updates(spark, folder)
     catalog_table.create_catalog_table(spark, read_songs(spark, folder), table)
-    catalog_table.merge_into_catalog_table(spark, table, read_song_updates(spark, folder),
-                                           quarantine_path=table + "-quarantine")
+    catalog_table.merge_into_catalog_table(spark, table, updates, quarantine_path=table + "-quarantine")
+    # The whole feed delivered again: every change is a redelivery and changes nothing.
+    catalog_table.merge_into_catalog_table(spark, table, updates, quarantine_path=table + "-quarantine")
     return catalog_table.read_catalog_table(spark, table)
 
 
 def partitioned_play_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays archived as Parquet partitioned by play date; rows per date read back."""
-    return archive.archive_plays(spark, read_plays(spark, folder), job_folder(spark, "play_archive"))
+    """Plays archived as Parquet partitioned by play date, twice; rows per date read back.
+
+    The second run replaces every date it touches, so nothing is counted twice.
+    """
+    plays, path = read_plays(spark, folder), job_folder(spark, "play_archive")
+    archive.write_play_archive(plays, path)
+    return archive.archive_plays(spark, plays, path)
 
 
 def play_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays exported as CSV in the exchange layout and read back."""
-    return archive.export_plays_csv(spark, read_plays(spark, folder), job_folder(spark, "play_export"))
+    """Plays exported as CSV in the exchange layout, twice into the same folder, and read back."""
+    plays, path = read_plays(spark, folder), job_folder(spark, "play_export")
+    archive.export_plays_csv(spark, plays, path)
+    return archive.export_plays_csv(spark, plays, path)
 
 
 def synth_listening_logs(spark: SparkSession, folder: str) -> DataFrame:
