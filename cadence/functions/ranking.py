@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.joins import bounded_broadcast
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order`` and number them 1..k.
@@ -38,13 +40,14 @@ def consecutive_index(df: DataFrame, order_col: str, index_col: str = "idx", gro
         .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part", *groups).agg(F.count("*").alias("_n"))
-    # One row per partition and group: a small window over partition sizes.
+    # Range partitioning keeps a group's rows in consecutive partitions, so there are at most
+    # partitions + groups rows; they are broadcast only when provably within the bound.
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(order_col))
     return (
         tagged.withColumn("_local", local)
-        .join(F.broadcast(offsets), ["_part", *groups])
+        .join(bounded_broadcast(offsets), ["_part", *groups])
         .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cadence.operators import approx, colisten, learning
 from cadence.operators.enrich import enrich
 from cadence.operators.listeners import loyal_users, mood_listeners, user_song_history
-from cadence.operators.recommend import recommend_unheard
+from cadence.operators.recommend import recommend_unheard, unheard_mood_songs
+from cadence.schemas import PLAYS_SCHEMA, SONGS_SCHEMA
 from cadence.sources.synth import synth_logs, synth_songs
 from cadence.sources.tables import read_plays, read_songs
 
@@ -222,3 +223,56 @@ def test_recommendations_with_hot_key_joins_equal_broadcast_joins(spark, odd):
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _unheard_brute_force(enriched, songs):
+    """Cohort times Happy rows minus heard pairs, as a multiset of (user_id, song_id, title, artist)."""
+    happy = [(r.song_id, r.title, r.artist) for r in songs.where("mood = 'Happy'").collect()]
+    heard = {(r.user_id, r.song_id) for r in user_song_history(enriched).collect()}
+    cohort = [r.user_id for r in mood_listeners(enriched).collect()]
+    return sorted(((u, s, t, a) for u in cohort for (s, t, a) in happy if (u, s) not in heard), key=repr)
+
+
+def _unheard_rows(df):
+    return sorted(((r.user_id, r.song_id, r.title, r.artist) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("bucket_size", [1, 2, 3, 4096])
+def test_unheard_pairs_match_brute_force_on_odd_data(odd, bucket_size):
+    plays, songs = odd
+    enriched = enrich(plays, songs)
+    got = unheard_mood_songs(enriched, songs, bucket_size=bucket_size)
+    assert _unheard_rows(got) == _unheard_brute_force(enriched, songs)
+
+
+def test_unheard_pairs_on_built_rows(spark):
+    t = dt.datetime(2026, 4, 20, 12, 0, 0)
+    songs = spark.createDataFrame(
+        [
+            (1, "s1", "a", "Pop", "Sad"),
+            (2, "h2", "b", "Pop", "Happy"),
+            (3, "h3", "c", "Rock", "Happy"),
+            (3, "h3", "c", "Rock", "Happy"),  # an exact repeat gives repeated pairs
+            (4, None, None, "Jazz", "Happy"),
+            (5, "h5", "d", "Jazz", "Happy"),
+            (None, "no id", "e", "Pop", "Happy"),  # never heard by anyone, so paired with every listener
+            (6, "h6", "f", "Pop", "happy"),  # not exactly Happy
+        ],
+        SONGS_SCHEMA,
+    )
+    plays = spark.createDataFrame(
+        [
+            (10, 1, t, 30), (10, 3, t, 30),  # half Sad: in the cohort, heard 3
+            (11, 1, t, 30),  # only Sad: heard no Happy song
+            (12, 1, t, 30), (12, 2, t, 30), (12, 3, t, 30), (12, 4, t, 30), (12, 5, t, 30),
+            (12, 1, t, 30), (12, 1, t, 30),  # Sad share 3/7, heard every Happy song
+            (13, 2, t, 30),  # no Sad plays: not in the cohort
+            (None, 1, t, 30),
+        ],
+        PLAYS_SCHEMA,
+    )
+    enriched = enrich(plays, songs)
+    expected = _unheard_brute_force(enriched, songs)
+    assert len(expected) == 4 + 6 + 1
+    for bucket_size in (1, 2, 4096):
+        assert _unheard_rows(unheard_mood_songs(enriched, songs, bucket_size=bucket_size)) == expected

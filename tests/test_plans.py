@@ -56,3 +56,10 @@ def test_no_single_partition_exchange_on_row_data(spark, folder, name):
 def test_per_group_top_k_limits_before_the_shuffle(spark, folder):
     plan = plan_of(jobs.weekly_top_songs(spark, folder))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["unheard_happy_songs", "happy_recommendations", "song_co_listen_pairs",
+                                  "artist_listener_overlap", "first_play_cohort_retention"])
+def test_pair_queries_join_on_keys(spark, folder, name):
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
