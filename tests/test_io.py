@@ -118,7 +118,8 @@ def test_play_lines_bind_by_header_and_reconcile(spark):
     assert classified.count() == a.count()
 
 
-def test_song_lines_rebuild_quoted_records_across_lines(spark):
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 4096])
+def test_song_lines_rebuild_quoted_records_across_lines(spark, block_lines):
     # Made-up catalog export with a quoted comma, doubled quotes and a line break inside a title.
     lines = _lines(spark, "songs_metadata/batch=000001/songs.csv", [
         "song_id,title,artist,genre,mood\r",
@@ -130,7 +131,7 @@ def test_song_lines_rebuild_quoted_records_across_lines(spark):
         "5,T,D,Pop",
         '6,"",E,Jazz,Sad',
     ])
-    classified = csv_lines.classify_song_records(lines)
+    classified = csv_lines.classify_song_records(lines, block_lines)
     valid = [(r.line_no, r.song_id, r.title, r.genre) for r in
              classified.where("status = 'valid'").orderBy("line_no").collect()]
     assert valid == [
@@ -189,8 +190,8 @@ def test_export_reads_back_and_ingests_without_quarantine(spark, scratch, data_r
     assert classified.where("status = 'valid'").count() == plays.count()
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_song_lines_match_python_csv_parser(spark, data_root, folder_name):
+@pytest.mark.parametrize("folder_name,block_lines", [("sf0.01", 4096), ("odd", 4096), ("odd", 5)])
+def test_song_lines_match_python_csv_parser(spark, data_root, folder_name, block_lines):
     lines = read_csv_lines(spark, f"{data_root}/{folder_name}")
     files = {}
     for r in lines.where(F.col("file").startswith("songs_metadata/")).collect():
@@ -204,7 +205,7 @@ def test_song_lines_match_python_csv_parser(spark, data_root, folder_name):
             if start > 1 and len(rec) == 5 and re.fullmatch(r"[+-]?[0-9]+", rec[0]) and abs(int(rec[0])) < 2**63:
                 expected.add((file, start, int(rec[0])) + tuple(v if v != "" else None for v in rec[1:]))
             start = reader.line_num + 1
-    got = {tuple(r) for r in csv_lines.ingest_song_lines(lines).collect()}
+    got = {tuple(r) for r in csv_lines.ingest_song_lines(lines, block_lines).collect()}
     assert got == expected
 
 
