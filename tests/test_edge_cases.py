@@ -144,3 +144,46 @@ def test_duplicated_catalog_row_doubles_plays_and_repeats_average(spark):
     assert enrich(plays, songs).count() == 4
     assert collect(avg_listen_time(plays, songs), "song_id", "avg_duration_sec") == [(1, 15.0), (1, 15.0)]
     assert collect(top_songs_this_week(plays, songs, AS_OF), "song_id", "plays") == [(1, 4)]
+
+
+def _merge_brute_force(rows, gap):
+    """Sessions of (user, start, end, plays, sec) intervals merged in start order, one listener at a time."""
+    out = []
+    for user in sorted({r[0] for r in rows}):
+        current = None
+        for _, start, end, plays, sec in sorted((r for r in rows if r[0] == user), key=lambda r: (r[1], r[2])):
+            if current is None or start > current[2] + gap:
+                if current:
+                    out.append(tuple(current))
+                current = [user, start, end, plays, sec]
+            else:
+                current[2] = max(current[2], end)
+                current[3] += plays
+                current[4] = None if current[4] is None and sec is None else (current[4] or 0) + (sec or 0)
+        out.append(tuple(current))
+    return sorted(out)
+
+
+def test_merge_sessions_carries_reach_across_hours(spark):
+    from cadence.operators.sessions import merge_sessions
+
+    t = dt.datetime(2026, 4, 20, 9, 50, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        (1, t, t + 200 * m, 5, 100),  # a long session reaching three hours later
+        (1, t + 150 * m, t + 150 * m, 1, None),  # inside it, two hours on
+        (1, t + 229 * m, t + 229 * m, 1, 7),  # within the gap of its end
+        (1, t + 400 * m, t + 400 * m, 1, 3),  # a new session
+        (1, t + 430 * m, t + 430 * m, 1, 3),  # exactly one gap later: same session
+        (1, t + 461 * m, t + 461 * m, 1, 3),  # more than a gap later: new
+        (2, t + 5 * m, t + 5 * m, 2, 10),
+        (2, t + 5 * m, t + 20 * m, 1, 10),  # same start, later end
+        (2, t + 49 * m, t + 49 * m, 1, None),  # bridges into the next hour
+        (2, t + 100 * m, t + 100 * m, 1, 1),
+    ]
+    df = spark.createDataFrame(
+        rows, "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, listened_sec bigint"
+    )
+    got = sorted(tuple(r) for r in merge_sessions(df, 30).collect())
+    assert got == _merge_brute_force(rows, 30 * m)
+    assert len(got) == 5
