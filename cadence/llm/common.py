@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadence.plans.workspace import job_folder
 
 # Rows taken from an Arrow batch at a time, so that Python holds few whole texts at once.
-SLICE_ROWS = 256
+SLICE_ROWS = 64
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _selectors(widths: np.ndarray) -> np.ndarray:
         n = int(COUNTS[s])
         j = n.bit_length() - 1
         top = np.maximum(widest[j][:, :BLOCK], widest[j][:, n - (1 << j) :][:, :BLOCK])
-        chosen[top <= WIDTHS[s]] = s
+        # Selectors fall as they fit more ids, so the least that fits is the best.
+        np.minimum(chosen, np.where(top <= np.uint8(WIDTHS[s]), np.uint8(s), np.uint8(ESCAPE)), out=chosen)
     return chosen
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # White space as Unicode and the tokenizers' patterns define it.
@@ -20,6 +21,17 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BOUNDARY = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}][^{SPACE}])")
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, other bytes for the
+    characters from 256 on, in order.
+    """
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in own else next(others)) for b in range(256)]
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a JSON file, without truncation or padding, on one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,31 +51,51 @@ def pieces(text: str) -> list[str]:
     return _BOUNDARY.split(text)
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, remembering up to ``2 * entries`` recent pieces."""
 
     def __init__(self, path: str, entries: int = 400_000):
         self.tokenizer, self.entries = load_tokenizer(path), entries
+        self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _encode_new(self, new: list[str]) -> None:
+        """Have the library encode pieces; a lone word needs only its merges, without the pattern that finds words."""
+        others, merge = [], self.model.tokenize
+        for piece in new:
+            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                symbols = piece.encode().decode("latin-1").translate(self.symbols)
+                self.recent[piece] = _packed([t.id for t in merge(symbols)])
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.recent[piece] = _packed(found.ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [pieces(t) for t in texts]
-        unseen = set().union(*cut).difference(self.recent)
-        if len(self.recent) + len(unseen) > self.entries:
+        wanted = set().union(*cut)
+        if len(self.recent) + len(wanted) > self.entries:
             self.older, self.recent = self.recent, {}
-            unseen = set().union(*cut)
         new = []
-        for piece in unseen:
+        for piece in wanted.difference(self.recent):
             ids = self.older.get(piece)
             if ids is None:
                 new.append(piece)
             else:
                 self.recent[piece] = ids
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.recent[piece] = np.array(found.ids, "<u4").tobytes()
-        known = self.recent.__getitem__
+        self._encode_new(new)
+        # A small dictionary of these texts' pieces stays in the processor's cache.
+        known = {piece: self.recent[piece] for piece in wanted}.__getitem__
         return [b"".join(map(known, c)) for c in cut]
 
 

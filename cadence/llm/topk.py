@@ -45,7 +45,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, columns: np.ndarray
     """Score a block of candidates (dimensions x vectors) for each query (queries x dimensions)."""
     dims = len(columns)
     steps = [slice(a, min(dims, a + STEP)) for a in range(0, dims, STEP)]
-    rest = lambda m: np.sqrt(np.cumsum((m.astype(np.float64) ** 2)[::-1], axis=0)[::-1])
+    rest = lambda m: np.sqrt(np.cumsum((m.astype(np.float64) ** 2)[::-1], axis=0)[::-1])
     left, query_left = rest(columns), rest(queries.T)
     opening = queries[:, steps[0]] @ columns[steps[0]]
     for q in range(len(queries)):
@@ -106,8 +106,8 @@ def top_inner_products(vectors: DataFrame, is_query: object, k: int, query_rows:
     clean = stage_table(clean.withColumn("_query", is_query), "vectors")
     total, asked = clean.agg(F.count(F.lit(1)), F.count_if("_query")).first()
     blocks, parts = max(1, math.ceil(asked / query_rows)), max(1, math.ceil(total / part_rows))
-    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     asking = pack_vectors(clean.where("_query").withColumn("query_block", deal(blocks)), "query_block", 2 * query_rows)
     given = pack_vectors(clean.withColumn("part", deal(parts)), "part", block_rows)
     asking = asking.select("query_block", F.col("ids").alias("query_ids"), F.col("dims").alias("query_dims"), F.col("values").alias("queries"), spread(parts).alias("part"))
@@ -143,7 +143,7 @@ def top_inner_products(vectors: DataFrame, is_query: object, k: int, query_rows:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all embeddings, in units of 1/64, for every twentieth vec_id."""
-    component = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    component = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     rows = read_table(spark, folder, "embeddings").where(F.forall("embedding", component))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("bigint"))
     return top_inner_products(rows.select(F.col("vec_id").cast("bigint"), whole.alias("vector")), F.col("vec_id") % 20 == 0, k=20)

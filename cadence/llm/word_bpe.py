@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, slices
-from cadence.llm.tokens import SPACE, tokenizer_file
+from cadence.llm.tokens import SPACE, byte_symbols, tokenizer_file
 
 # Stands for the end-of-word suffix; no byte-level symbol is a line feed.
 END = "\n"
@@ -32,17 +32,6 @@ _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(f"[{SPACE}]+")
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, other bytes for the
-    characters from 256 on, in order.
-    """
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in own else next(others)) for b in range(256)]
-
-
 class WordEncoder:
     """Encodes texts with the vocabulary, merges and word pattern of a tokenizers JSON file."""
 
@@ -50,7 +39,7 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
-        mark = lambda t: t[: -len(suffix)] + END if t.endswith(suffix) else t
+        mark = lambda t: t[: -len(suffix)] + END if t.endswith(suffix) else t
         # Tokens are numbered by age: first the symbols, then what each merge makes.
         merges = [tuple(map(mark, m)) for m in model["merges"]]
         made = dict.fromkeys(a + b for a, b in merges)
@@ -117,7 +106,7 @@ class WordEncoder:
         """Tokens, by age, of one word in byte symbols."""
         text = word + END
         dead = {len(word)}  # places that no encoding can go on from; the suffix is no token of its own
-        longest = lambda at: next(self.automaton.iter_long(text, at))[1]
+        longest = lambda at: next(self.automaton.iter_long(text, at))[1]
         tokens, at, token = [], 0, longest(0)
         while True:
             end = at + len(self.names[token])
