@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from cadence.llm.common import read_table, slices, stage_table
-from cadence.llm.tokens import piece_encoder, tokenizer_file
+from cadence.llm.tokens import ENCODE_ROWS, piece_encoder, tokenizer_file
 
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODE_ROWS):
             rows = []
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, slices
-from cadence.llm.tokens import piece_encoder, tokenizer_file
+from cadence.llm.tokens import ENCODE_ROWS, piece_encoder, tokenizer_file
 from cadence.plans.workspace import job_folder
 
 MAGIC = 0x3842544B4E494453
@@ -148,7 +148,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             content = section_bytes(shard, section, doc_ids, lengths, np.frombuffer(b"".join(parts), "<u4"))
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODE_ROWS):
             shard = batch.column(2)[0].as_py()
             doc_ids += batch.column(0).to_pylist()
             for ids in encoder.encode(batch.column(1).to_pylist()):

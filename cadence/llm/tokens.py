@@ -12,7 +12,9 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -51,6 +53,10 @@ def pieces(text: str) -> list[str]:
     return _BOUNDARY.split(text)
 
 
+# Texts encoded together: more share more pieces.
+ENCODE_ROWS = 256
+
+
 def _packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     found = array("I", ids)
@@ -60,20 +66,30 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering up to ``2 * entries`` recent pieces."""
+    """Encodes texts piece by piece, remembering up to ``2 * entries`` recent pieces, of about 200 bytes each."""
 
-    def __init__(self, path: str, entries: int = 400_000):
+    def __init__(self, path: str, entries: int = 800_000):
         self.tokenizer, self.entries = load_tokenizer(path), entries
         self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _encode_new(self, new: list[str]) -> None:
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """Cut off a leading line feed and punctuation after the last letter, which no token joins to a word."""
+        if any(s in piece for s in self.special):
+            return (piece,)
+        word = piece.rstrip(punctuation)
+        ends = (piece[len(word) :],) if word and len(word) < len(piece) and word[-1].isalpha() else ()
+        word = word if ends else piece
+        return ("\n", word[1:], *ends) if word[0] == "\n" and not word[1:2].isspace() and len(word) > 1 else (word, *ends)
+
+    def _encode_new(self, new: Iterable[str]) -> None:
         """Have the library encode pieces; a lone word needs only its merges, without the pattern that finds words."""
         others, merge = [], self.model.tokenize
         for piece in new:
             if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-                symbols = piece.encode().decode("latin-1").translate(self.symbols)
+                symbols = "Ġ" + piece[1:] if piece[0] == " " and piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
                 self.recent[piece] = _packed([t.id for t in merge(symbols)])
             else:
                 others.append(piece)
@@ -86,17 +102,19 @@ class PieceEncoder:
         wanted = set().union(*cut)
         if len(self.recent) + len(wanted) > self.entries:
             self.older, self.recent = self.recent, {}
-        new = []
-        for piece in wanted.difference(self.recent):
-            ids = self.older.get(piece)
-            if ids is None:
-                new.append(piece)
-            else:
-                self.recent[piece] = ids
-        self._encode_new(new)
         # A small dictionary of these texts' pieces stays in the processor's cache.
-        known = {piece: self.recent[piece] for piece in wanted}.__getitem__
-        return [b"".join(map(known, c)) for c in cut]
+        known = dict(zip(wanted, map(self.recent.get, wanted)))
+        unseen = {}
+        for piece in [p for p, ids in known.items() if ids is None]:
+            if (ids := self.older.get(piece)) is None:
+                unseen[piece] = self._parts(piece) if piece else (piece,)
+            else:
+                known[piece] = self.recent[piece] = ids
+        self._encode_new({p for parts in unseen.values() for p in parts if p not in self.recent and p})
+        self.recent[""] = b""
+        for piece, parts in unseen.items():
+            known[piece] = self.recent[piece] = b"".join([self.recent[p] for p in parts])
+        return [b"".join(map(known.__getitem__, c)) for c in cut]
 
 
 @lru_cache(maxsize=2)
