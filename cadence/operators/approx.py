@@ -1,9 +1,9 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles Greenwald-Khanna summaries (``percentile_approx``): both are merged
-map-side, so a hot song or a busy listener ships a fixed-size sketch instead
-of its values.
+Distinct counts use HyperLogLog sketches that list small sets value by value
+(``hll_sketch_agg``) and quantiles Greenwald-Khanna summaries
+(``percentile_approx``): both are merged map-side, so a hot song or a busy
+listener ships a bounded sketch instead of its values.
 """
 
 from __future__ import annotations
@@ -11,37 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches: 5% allowed error
-# is five standard deviations.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a sketch's size. At 14 the relative standard deviation is
+# below 1%, so the 5% allowed error is over five standard deviations.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_listeners_per_song(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_listeners_per_song(plays: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-null listeners per played song."""
     return (
         plays.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("listeners_est"))
     )
 
 
-def approx_daily_listeners(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_listeners(plays: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-null listeners per calendar date."""
     return (
         plays.where(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("play_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("listeners_est"))
     )
 
 
-def approx_distinct_songs_per_user(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_songs_per_user(plays: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-null songs per listener."""
     return (
         plays.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.approx_count_distinct("song_id", rsd).cast("double").alias("songs_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("song_id", lg_k)).cast("double").alias("songs_est"))
     )
 
 

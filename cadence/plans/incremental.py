@@ -2,8 +2,9 @@
 
 A streaming query folds every batch of plays into the six small aggregate
 tables of ``report_aggregates`` (per user and genre, per user Sad plays,
-heard (user, song) pairs, per song duration sums, per song plays of the
-report week, per user night plays). Each batch writes the tables as version ``batch_id`` and rewrites
+heard (user, song) pairs, per song duration sums, per song and week plays,
+per user night plays). Weeks are kept apart, so a later run may report
+another week than an earlier one. Each batch writes the tables as version ``batch_id`` and rewrites
 the six aggregated report folders from them, so the work per batch follows
 the aggregates, not the whole log. A second streaming query appends the
 enriched plays to the enriched_logs folder through Spark's file sink, whose
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.joins import bounded_broadcast
-from cadence.functions.time import week_start_timestamp
+from cadence.functions.time import week_start, week_start_timestamp
 from cadence.operators.recommend import indexed_candidates
 from cadence.plans.report import REPORTS
-from cadence.plans.report_aggregates import aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
+from cadence.plans.report_aggregates import AGGREGATE_KEYS, aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
 from cadence.schemas import CSV_TIMESTAMP_FORMAT, ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources import versioned
 from cadence.sources.csv_files import read_csv, write_csv
@@ -33,8 +34,8 @@ from cadence.streaming.common import file_stream, previous_version, run_until_ca
 
 def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir: str, state_dir: str,
                    as_of: dt.date | str | None = None, files_per_batch: int | None = None) -> None:
-    """Bring the seven report folders under ``out_dir`` up to date with the plays in ``source``."""
-    week_start = week_start_timestamp(as_of)
+    """Bring the seven report folders under ``out_dir`` up to date with the plays in ``source`` and with ``as_of``."""
+    report_week = week_start_timestamp(as_of)
     enriched_stream = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch).join(
         bounded_broadcast(songs.select(*SONG_COLUMNS)), "song_id"
     ).select(*ENRICHED_COLUMNS)
@@ -48,23 +49,36 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
 
     candidates = indexed_candidates(songs, "Happy")
 
+    published = []
+
+    def publish(session: SparkSession, version: int) -> None:
+        aggs = {name: versioned.read_version(session, f"{state_dir}/{name}", version) for name in AGGREGATE_KEYS}
+        since = aggs["song_week"].where(F.col("week") >= report_week.cast("date"))
+        aggs["song_week"] = since.groupBy("song_id").agg(F.sum("n").cast("bigint").alias("n"))
+        for name, frame in results_from_aggregates(aggs, songs, candidates=candidates).items():
+            write_csv(frame, f"{out_dir}/{name}")
+        published.append(version)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merged = {}
-        pairs = pair_statistics(batch, week_start).checkpoint(eager=True)
-        for name, agg in aggregates_from_pairs(pairs, songs).items():
+        pairs = pair_statistics(batch, report_week).checkpoint(eager=True)
+        dated = batch.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
+        weekly = dated.groupBy("song_id", week_start(F.col("timestamp")).alias("week")).agg(F.count(F.lit(1)).alias("n"))
+        for name, agg in (aggregates_from_pairs(pairs, songs) | {"song_week": weekly}).items():
             table = f"{state_dir}/{name}"
             prev = previous_version(session, table, batch_id)
             old = versioned.read_version(session, table, prev) if prev is not None else None
             versioned.write_version(merge_aggregate(name, old, agg), table, batch_id)
-            merged[name] = versioned.read_version(session, table, batch_id)
-        for name, frame in results_from_aggregates(merged, songs, candidates=candidates).items():
-            write_csv(frame, f"{out_dir}/{name}")
+        publish(session, batch_id)
 
     plays = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch)
     run_until_caught_up(
         plays.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint-aggregates").foreachBatch(each)
     )
+    # Without new plays the folders may still be those of another week.
+    last = versioned.latest_version(spark, f"{state_dir}/song_week")
+    if not published and last is not None:
+        publish(spark, last)
 
 
 def report_row_counts(spark: SparkSession, out_dir: str, schemas: dict) -> DataFrame:

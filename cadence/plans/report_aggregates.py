@@ -23,7 +23,7 @@ AGGREGATE_KEYS = {
     "user_sad": ["user_id"],
     "heard": ["user_id", "song_id"],
     "song_duration": ["song_id"],
-    "song_week": ["song_id"],
+    "song_week": ["song_id", "week"],
     "night": ["user_id"],
 }
 

@@ -18,6 +18,7 @@ def write_play_archive(plays: DataFrame, path: str) -> None:
     """
     (
         plays.select(*PLAY_COLUMNS, F.to_date("timestamp").alias("play_date"))
+        .hint("rebalance", "play_date")  # few files per date, and busy dates split
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date")
@@ -27,7 +28,7 @@ def write_play_archive(plays: DataFrame, path: str) -> None:
 
 def read_play_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its play_date partition column."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).withColumn("play_date", F.col("play_date").cast("date"))
 
 
 def archive_plays(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:

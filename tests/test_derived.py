@@ -13,7 +13,7 @@ from cadence.operators import approx, colisten, learning
 from cadence.operators.enrich import enrich
 from cadence.operators.listeners import loyal_users, mood_listeners, user_song_history
 from cadence.operators.recommend import recommend_unheard, unheard_mood_songs
-from cadence.schemas import PLAYS_SCHEMA, SONGS_SCHEMA
+from cadence.schemas import MOODS, PLAYS_SCHEMA, SONGS_SCHEMA
 from cadence.sources.synth import synth_logs, synth_songs
 from cadence.sources.tables import read_plays, read_songs
 
@@ -142,12 +142,33 @@ def test_plans_use_no_python_udfs_and_one_plan_for_any_cohort(odd):
     assert plans[0] == plans[1]
 
 
-def test_mood_classifier_beats_chance_on_held_out_songs(spark, data_root):
+def test_mood_classifier_learns_nothing_from_random_moods(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    predictions, evaluation = learning.song_mood_classifier(read_plays(spark, folder), read_songs(spark, folder))
-    row = evaluation.first()
-    assert row.held_out_songs > 10 and row.accuracy > 0.2
+    plays, songs = read_plays(spark, folder), read_songs(spark, folder)
+    moods = F.array(*[F.lit(m) for m in MOODS])
+    scores = []
+    for seed in range(3):
+        # Moods made up for the test: each song's is drawn by a hash of its id.
+        drawn = songs.withColumn("mood", F.element_at(moods, (F.pmod(F.xxhash64(F.lit(seed), "song_id"), F.lit(len(MOODS))) + 1).cast("int")))
+        row = learning.song_mood_classifier(plays, drawn)[1].first()
+        assert row.held_out_songs > 10
+        scores.append(row.accuracy)
+    assert sum(scores) / len(scores) < 0.22
+    predictions, evaluation = learning.song_mood_classifier(plays, songs)
     assert predictions.where("predicted_mood IS NULL").count() == 0
+    assert 0 < evaluation.first().majority_share < 1
+
+
+def test_small_distinct_counts_are_within_bounds(spark):
+    plays = spark.range(20_000).selectExpr("id as user_id", "explode(sequence(1, 2 + id % 18)) as n").selectExpr("user_id", "user_id * 31 + n as song_id")
+    off = approx.approx_distinct_songs_per_user(plays).where("abs(songs_est - (2 + user_id % 18)) > 0.05 * (2 + user_id % 18)")
+    assert off.count() == 0
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(200).selectExpr("id as src", "id + 1 as dst")
+    labels = colisten.connected_components(spark.range(201).selectExpr("id as node"), edges)
+    assert labels.where("component <> 0").count() == 0
 
 
 def test_als_recommends_unheard_catalog_songs(spark, data_root):

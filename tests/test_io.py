@@ -223,3 +223,12 @@ def test_versions_are_written_once_and_uncommitted_attempts_ignored(spark, scrat
     assert [r.x for r in versioned.read_version(spark, path).collect()] == [3]
     both = versioned.read_versions(spark, path, column="v")
     assert sorted((r.x, r.v) for r in both.collect()) == [(1, 0), (3, 1)]
+
+
+def test_catalog_csv_survives_long_and_unclosed_quotes(spark):
+    # Made-up export: a title of a million characters, a quoted id, many doubled quotes and a quote never closed.
+    text = ["song_id,title,artist,genre,mood", f'1,"{"x" * 1_000_000}",A,Pop,Sad', '"7",T,A,Pop,Happy', f'8,"{chr(34) * 20_000}",A,Pop,Happy', '9,"open,A,Pop,Happy']
+    text += [f"{i},T,A,Pop,Happy" for i in range(10, 10_010)]
+    lines = spark.createDataFrame([("songs_metadata/batch=1/songs.csv", i, t) for i, t in enumerate(text, 1)], "file string, line_no int, line string")
+    found = csv_lines.classify_song_records(lines).select("line_no", "status", "song_id").orderBy("line_no").collect()
+    assert [tuple(r) for r in found] == [(2, "valid", 1), (3, "valid", 7), (4, "valid", 8), (5, "quarantined", None)]

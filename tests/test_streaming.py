@@ -91,3 +91,7 @@ def test_incremental_report_ends_equal_to_full_report(spark, scratch, data_root)
     for name, frame in report_frames(plays, songs, as_of="2026-04-20").items():
         back = csv_files.read_csv(spark, f"{base}/report/{name}", frame.schema)
         assert rows_of(back) == rows_of(frame), name
+    # The next week is reported without any new play.
+    refresh_report(spark, f"{base}/source", songs, f"{base}/report", f"{base}/state", as_of="2026-04-27")
+    top = report_frames(plays, songs, as_of="2026-04-27")["top_songs_this_week"]
+    assert rows_of(csv_files.read_csv(spark, f"{base}/report/top_songs_this_week", top.schema)) == rows_of(top)
