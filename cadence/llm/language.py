@@ -41,9 +41,10 @@ class LanguageModel:
     table: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
     seen: dict[str, int] = field(default_factory=dict)
-    rows: list[np.ndarray] = field(default_factory=list)
+    # One row of scores per word in ``seen``; it grows by doubling.
+    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     # Words whose scores are remembered between texts.
-    remembered: int = 200_000
+    remembered: int = 400_000
 
     def back_off(self, word: str) -> np.ndarray:
         """Score of an unseen word: from each place take the longest n-gram that is known."""
@@ -65,15 +66,19 @@ class LanguageModel:
         if not found or not self.languages:
             return UNKNOWN, 0.0
         counts = Counter(found)
-        for word in counts.keys() - self.seen.keys():
-            self.seen[word] = len(self.rows)
+        if len(self.seen) > self.remembered:
+            self.seen.clear()
+        unseen = [word for word in counts if word not in self.seen]
+        if len(self.seen) + len(unseen) > len(self.scores):
+            grown = np.zeros((2 * (len(self.seen) + len(unseen)), len(self.languages)))
+            grown[: len(self.scores)] = self.scores.reshape(-1, len(self.languages))
+            self.scores = grown
+        for word in unseen:
             known = self.table.get(word)
-            self.rows.append(self.back_off(word) if known is None else known)
+            self.scores[len(self.seen)] = self.back_off(word) if known is None else known
+            self.seen[word] = len(self.seen)
         at = np.fromiter(map(self.seen.__getitem__, counts), np.int64, len(counts))
-        total = np.fromiter(counts.values(), np.float64, len(counts)) @ np.array([self.rows[i] for i in at])
-        if len(self.rows) > self.remembered:
-            self.seen.clear()
-            self.rows.clear()
+        total = np.fromiter(counts.values(), np.float64, len(counts)) @ self.scores[at]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
