@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from string import punctuation
@@ -57,27 +55,20 @@ def pieces(text: str) -> list[str]:
 ENCODE_ROWS = 256
 
 
-def _packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    found = array("I", ids)
-    if sys.byteorder == "big":
-        found.byteswap()
-    return found.tobytes()
-
-
 class PieceEncoder:
     """Encodes texts piece by piece, remembering up to ``2 * entries`` recent pieces, of about 200 bytes each."""
 
     def __init__(self, path: str, entries: int = 800_000):
         self.tokenizer, self.entries = load_tokenizer(path), entries
         self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _parts(self, piece: str) -> tuple[str, ...]:
         """Cut off a leading line feed and punctuation after the last letter, which no token joins to a word."""
-        if any(s in piece for s in self.special):
+        if self.special.search(piece):
             return (piece,)
         word = piece.rstrip(punctuation)
         ends = (piece[len(word) :],) if word and len(word) < len(piece) and word[-1].isalpha() else ()
@@ -86,15 +77,15 @@ class PieceEncoder:
 
     def _encode_new(self, new: Iterable[str]) -> None:
         """Have the library encode pieces; a lone word needs only its merges, without the pattern that finds words."""
-        others, merge = [], self.model.tokenize
+        others, merge, packed = [], self.model.tokenize, self.packed
         for piece in new:
             if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
                 symbols = "Ġ" + piece[1:] if piece[0] == " " and piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
-                self.recent[piece] = _packed([t.id for t in merge(symbols)])
+                self.recent[piece] = b"".join([packed[t.id] for t in merge(symbols)])
             else:
                 others.append(piece)
         for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.recent[piece] = _packed(found.ids)
+            self.recent[piece] = b"".join([packed[i] for i in found.ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -104,16 +95,22 @@ class PieceEncoder:
             self.older, self.recent = self.recent, {}
         # A small dictionary of these texts' pieces stays in the processor's cache.
         known = dict(zip(wanted, map(self.recent.get, wanted)))
-        unseen = {}
+        known.pop("", None)
+        lone, mixed = [], {}
         for piece in [p for p, ids in known.items() if ids is None]:
-            if (ids := self.older.get(piece)) is None:
-                unseen[piece] = self._parts(piece) if piece else (piece,)
-            else:
+            if (ids := self.older.get(piece)) is not None:
                 known[piece] = self.recent[piece] = ids
-        self._encode_new({p for parts in unseen.values() for p in parts if p not in self.recent and p})
-        self.recent[""] = b""
-        for piece, parts in unseen.items():
+            elif piece[0] == " " and piece[1:].isalpha():
+                lone.append(piece)
+            else:
+                mixed[piece] = self._parts(piece)
+        self._encode_new(lone)
+        self._encode_new({p for parts in mixed.values() for p in parts if p not in self.recent})
+        for piece in lone:
+            known[piece] = self.recent[piece]
+        for piece, parts in mixed.items():
             known[piece] = self.recent[piece] = b"".join([self.recent[p] for p in parts])
+        known[""] = b""
         return [b"".join(map(known.__getitem__, c)) for c in cut]
 
 
