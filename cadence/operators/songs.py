@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -232,3 +232,67 @@ def mood_songs(songs: DataFrame, mood: str = "Happy") -> DataFrame:
 
 
 HAPPY_SONGS_SQL = "SELECT song_id, title, artist FROM songs WHERE mood = 'Happy'"
+
+
+def next_song_suggestions(plays: DataFrame, gap_minutes: int = 30, k: int = 10) -> DataFrame:
+    """For every song, the ``k`` songs that listeners most often play right after it.
+
+    A play is followed by its listener's next play, by time and then song_id,
+    if that starts within ``gap_minutes`` (at most 60) and is of another song.
+    Plays equal in listener, song and time count once. Columns: song_id, rank,
+    next_song_id, times, share (of all followed plays of the song).
+
+    The next play within an hour starts in the same clock hour or the next
+    one, so each hour of a listener is ordered alone, with the first play of
+    the hour after it appended. No window grows with a listener's history.
+    """
+    if not 0 <= gap_minutes <= 60:
+        raise ValueError("gap_minutes must be between 0 and 60")
+    known = plays.dropna(subset=["user_id", "song_id", "timestamp"]).select("user_id", "song_id", "timestamp").distinct()
+    own = known.select("user_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"),
+                       F.struct("timestamp", "song_id").alias("play"), F.lit(True).alias("own"))
+    first = own.groupBy("user_id", "hour").agg(F.min("play").alias("play"))
+    carried = first.select("user_id", (F.col("hour") - F.expr("INTERVAL '1' HOUR")).alias("hour"), "play", F.lit(False).alias("own"))
+    following = F.lead("play").over(Window.partitionBy("user_id", "hour").orderBy("play"))
+    followed = own.unionByName(carried).withColumn("next", following).where(
+        F.col("own") & (F.col("next.song_id") != F.col("play.song_id"))
+        & (F.col("next.timestamp") <= F.col("play.timestamp") + F.make_dt_interval(mins=F.lit(gap_minutes))))
+    times = followed.groupBy(F.col("play.song_id").alias("song_id"), F.col("next.song_id").alias("next_song_id")).agg(F.count(F.lit(1)).alias("times"))
+    shares = times.withColumn("share", F.col("times") / F.sum("times").over(Window.partitionBy("song_id")))
+    return top_k_per_group(shares, ["song_id"], [F.desc("times"), F.asc("next_song_id")], k).select(
+        "song_id", "rank", "next_song_id", "times", "share")
+
+
+NEXT_SONG_SUGGESTIONS_SQL = """
+WITH p AS (
+  SELECT DISTINCT user_id, song_id, timestamp FROM plays
+  WHERE user_id IS NOT NULL AND song_id IS NOT NULL AND timestamp IS NOT NULL),
+n AS (
+  SELECT song_id, timestamp, lead(song_id) OVER w AS next_song_id, lead(timestamp) OVER w AS next_time
+  FROM p WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, song_id)),
+t AS (
+  SELECT song_id, next_song_id, count(*) AS times FROM n
+  WHERE next_song_id <> song_id AND next_time <= timestamp + INTERVAL 30 MINUTE GROUP BY ALL)
+SELECT song_id, row_number() OVER (PARTITION BY song_id ORDER BY times DESC, next_song_id) AS rank,
+       next_song_id, times, times / sum(times) OVER (PARTITION BY song_id) AS share
+FROM t QUALIFY rank <= 10
+"""
+
+# What marks a version of a work at the end of its title, in lower case.
+VERSION_ENDINGS = r"( +(- live|- remastered [0-9]{4}|\(feat\. [^()]+\)))+\z"
+
+
+def recording_versions(songs: DataFrame, plays: DataFrame) -> DataFrame:
+    """Works that the catalog holds in several versions: their song_ids, ascending, and all their plays.
+
+    Songs are versions of one work if artist and title agree, ignoring letter
+    case, surrounding spaces and version endings (live, remastered, guests).
+    Plays are counted per song first. A song whose rows name different works
+    belongs to each of them.
+    """
+    title = F.trim(F.regexp_replace(F.trim(F.lower("title")), VERSION_ENDINGS, ""))
+    members = songs.dropna(subset=["song_id", "title", "artist"]).select("song_id", title.alias("work"), F.trim(F.lower("artist")).alias("by")).distinct()
+    counts = plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+    works = members.join(counts, "song_id", "left").groupBy("by", "work").agg(
+        F.sort_array(F.collect_list("song_id")).alias("song_ids"), F.coalesce(F.sum("n"), F.lit(0)).alias("plays"))
+    return works.where(F.size("song_ids") > 1).select("song_ids", "plays")

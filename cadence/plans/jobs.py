@@ -7,6 +7,8 @@ write files put them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cadence.functions.time import week_start_timestamp
 from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
-from cadence.schemas import SONG_COLUMNS
+from cadence.schemas import PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 
 
@@ -260,6 +262,21 @@ def artist_play_stats(spark: SparkSession, folder: str) -> DataFrame:
     return artists.artist_play_stats(read_plays(spark, folder), read_songs(spark, folder))
 
 
+def artist_royalty_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's monthly share of all plays and of every listener's own plays."""
+    return artists.artist_royalty_shares(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def next_song_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten songs most often played right after each song."""
+    return song_ops.next_song_suggestions(read_plays(spark, folder))
+
+
+def recording_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Works with several versions in the catalog, and the plays of all of them."""
+    return song_ops.recording_versions(read_songs(spark, folder), read_plays(spark, folder))
+
+
 def artist_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's three most-played songs."""
     return artists.artist_top_songs(read_plays(spark, folder), read_songs(spark, folder))
@@ -353,6 +370,18 @@ def listening_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.write_report(spark, plays, songs, out_dir)
 
 
+def report_from_csv(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """The whole report from exported CSV lines: plays from the files, songs from the catalog and the files.
+
+    Bad play lines and catalog records are quarantined with their reasons, as
+    both ingests do. ``out_dir`` defaults to a new shared folder; a rerun
+    replaces its seven report folders. Returns their read-back counts.
+    """
+    plays = play_csv_ingest(spark, folder).select(*PLAYS_SCHEMA.names)
+    songs = read_songs(spark, folder).unionByName(catalog_csv_ingest(spark, folder).select(*SONG_COLUMNS))
+    return report.write_report(spark, plays, songs, out_dir or job_folder(spark, "report_from_csv"), as_of)
+
+
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog table, merge the change feed into it and return its rows."""
     table = job_folder(spark, "catalog_table")

@@ -13,6 +13,7 @@ from cadence.operators import approx, colisten, learning
 from cadence.operators.enrich import enrich
 from cadence.operators.listeners import loyal_users, mood_listeners, user_song_history
 from cadence.operators.recommend import recommend_unheard, unheard_mood_songs
+from cadence.operators.songs import recording_versions
 from cadence.schemas import MOODS, PLAYS_SCHEMA, SONGS_SCHEMA
 from cadence.sources.synth import synth_logs, synth_songs
 from cadence.sources.tables import read_plays, read_songs
@@ -297,3 +298,23 @@ def test_unheard_pairs_on_built_rows(spark):
     assert len(expected) == 4 + 6 + 1
     for bucket_size in (1, 2, 4096):
         assert _unheard_rows(unheard_mood_songs(enriched, songs, bucket_size=bucket_size)) == expected
+
+
+def test_listeners_without_catalogued_plays_get_popular_songs(spark):
+    songs = spark.createDataFrame([(i, f"t{i}", "a", "Pop", "Happy") for i in range(1, 7)], SONGS_SCHEMA)
+    at = dt.datetime(2026, 4, 1)
+    heard = [(u, s, at, 60) for u in range(1, 5) for s in (1, 2, 2 + u)] + [(1, 2, at, 60), (9, 77, at, 60)]
+    recs = learning.als_recommendations(spark.createDataFrame(heard, PLAYS_SCHEMA), songs, k=2, rank=2)
+    assert [(r["rank"], r.song_id, r.score) for r in recs.where("user_id = 9").orderBy("rank").collect()] == [(1, 2, None), (2, 1, None)]
+    assert recs.where("user_id <> 9 and score is null").count() == 0
+
+
+def test_versions_of_a_work_are_counted_together(spark):
+    titles = {1: "Blue Sky", 2: " blue sky - Live ", 3: "BLUE SKY  (feat. Ann B)  - Remastered 2011", 4: "Blue Sky- Live", 5: "- Live",
+              6: "Blue Sky - Remastered 11", 7: "Blue Ský", 8: None}
+    rows = [(i, t, " The Band" if i % 2 else "the band", None, None) for i, t in titles.items()]
+    songs = spark.createDataFrame([*rows, rows[0], (1, "Other - Live", "X", None, None), (4, "other", "x", None, None)], SONGS_SCHEMA)
+    plays = spark.createDataFrame([(1, s, None, None) for s in (1, 1, 3, 5, 8, None)], PLAYS_SCHEMA)
+    found = {tuple(r.song_ids): r.plays for r in recording_versions(songs, plays).collect()}
+    assert found == {(1, 2, 3): 3, (1, 4): 2}
+    assert recording_versions(songs, plays.limit(0)).agg(F.sum("plays")).first()[0] == 0

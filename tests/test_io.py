@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.plans import jobs
 from cadence.plans.report import REPORTS, report_frames, write_report
 from cadence.schemas import CSV_LINES_SCHEMA, PLAYS_SCHEMA, SONGS_SCHEMA
 from cadence.sources import archive, csv_files, csv_lines
@@ -160,6 +161,18 @@ def test_report_folders_read_back_to_the_query_rows(spark, scratch, data_root):
     assert csv_files.read_csv(spark, f"{out}/enriched_logs", frames["enriched_logs"].schema).count() == 0
 
 
+def test_report_from_exported_lines_equals_report_over_parsed_rows(spark, scratch, data_root):
+    folder, out = f"{data_root}/sf0.001", fresh(scratch, "report-from-csv")
+    counts = {r.report: r.row_count for r in jobs.report_from_csv(spark, folder, out, "2026-04-20").collect()}
+    lines = read_csv_lines(spark, folder)
+    plays = csv_lines.ingest_play_lines(lines).drop("file", "line_no")
+    new = csv_lines.classify_song_records(lines).where("status = 'valid'").select(*SONGS_SCHEMA.names)
+    frames = report_frames(plays, read_songs(spark, folder).unionByName(new), as_of="2026-04-20")
+    assert set(counts) == set(frames) and counts["enriched_logs"] > 0
+    for name, frame in frames.items():
+        assert rows_of(csv_files.read_csv(spark, f"{out}/{name}", frame.schema)) == rows_of(frame), name
+
+
 def test_archive_replaces_only_touched_dates(spark, scratch, data_root):
     plays = read_plays(spark, f"{data_root}/sf0.001")
     path = fresh(scratch, "archive")
