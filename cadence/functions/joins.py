@@ -46,8 +46,8 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                   share: float = HOT_SHARE) -> DataFrame:
-    """Inner equi-join of a large ``fact`` with a dimension ``dim`` on ``key``.
+                   share: float = HOT_SHARE, also: tuple[str, ...] = ()) -> DataFrame:
+    """Inner equi-join of a large ``fact`` with a dimension ``dim`` on ``key`` and the columns in ``also``.
 
     A dimension of at most ``max_rows`` rows is broadcast. A larger one is
     joined by shuffle, except for the hot keys of ``fact`` (each holding at
@@ -58,13 +58,14 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | No
     The size probes run ``dim``: pass a table scan or a checkpointed frame,
     not an aggregation that would be computed twice.
     """
+    keys = [key, *also]
     if max_rows and has_at_most(dim, max_rows):
-        return fact.join(F.broadcast(dim), key)
+        return fact.join(F.broadcast(dim), keys)
     # At most 1 / share rows; checkpointed so the four uses below read it instead of rescanning ``fact``.
     hot = F.broadcast(hot_keys(fact, key, share).checkpoint(eager=True))
     hot_dim = dim.join(hot, key, "left_semi")
     if not (max_rows and has_at_most(hot_dim, max_rows)):
-        return fact.join(dim, key)
-    hot_part = fact.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key)
-    cold_part = fact.join(hot, key, "left_anti").join(dim.join(hot, key, "left_anti"), key)
+        return fact.join(dim, keys)
+    hot_part = fact.join(hot, key, "left_semi").join(F.broadcast(hot_dim), keys)
+    cold_part = fact.join(hot, key, "left_anti").join(dim.join(hot, key, "left_anti"), keys)
     return hot_part.unionByName(cold_part)

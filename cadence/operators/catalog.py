@@ -11,7 +11,7 @@ song changed millions of times costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.joins import DEFAULT_BROADCAST_ROWS, join_dimension
@@ -198,21 +198,36 @@ SELECT *, valid_to IS NULL AS is_current FROM h
 """
 
 
+def _week(time: Column) -> Column:
+    """Whole weeks from Monday 1970-01-05 to ``time``."""
+    return F.floor(F.date_diff(time, F.lit("1970-01-05").cast("date")) / 7).cast("int")
+
+
 def enrich_as_of(plays: DataFrame, history: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each play joined to the version of its song valid at the play's time.
 
-    An equi-join on song_id filtered by the validity interval; a play with
-    a null time matches the song's current versions. The history is
-    broadcast when provably small; otherwise the join shuffles on song_id,
-    with the hot songs' plays joined in place by broadcast.
+    A play with a null time matches the song's current versions. Versions are
+    repeated for every week they are valid in, and plays meet only those of
+    their own week, so a song that changes often doesn't bring its whole past
+    to each play. Weeks before the first and after the last change of the
+    whole history count as one each, which bounds the repeats by the time that
+    changes span. The history is broadcast when provably small; otherwise the
+    join shuffles on song and week, with the hot songs' plays joined in place
+    by broadcast. ``history`` is read more than once: pass a table or a
+    checkpointed frame.
     """
+    span = history.select(F.explode(F.array(_week(F.col("valid_from")), _week(F.col("valid_to")))).alias("week"))
+    first, last = span.agg(F.coalesce(F.min("week"), F.lit(0)), F.coalesce(F.max("week"), F.lit(0))).first()
+    low, high = F.lit(first - 1), F.lit(last + 1)
+    weeks = F.sequence(F.coalesce(_week(F.col("valid_from")), low), F.coalesce(_week(F.col("valid_to")), high))
     h = history.select(
         "song_id", F.col("title").alias("_title"), F.col("artist").alias("_artist"), F.col("genre").alias("_genre"),
-        F.col("mood").alias("_mood"), "valid_from", "valid_to",
+        F.col("mood").alias("_mood"), "valid_from", "valid_to", F.explode(weeks).alias("_week"),
     )
     ts, vf, vt = F.col("timestamp"), F.col("valid_from"), F.col("valid_to")
     in_interval = (vf.isNull() | (vf <= ts)) & (vt.isNull() | (ts < vt))
-    matched = join_dimension(plays, h, "song_id", broadcast_rows).where(
+    dated = plays.withColumn("_week", F.coalesce(F.greatest(low, F.least(high, _week(ts))), high))
+    matched = join_dimension(dated, h, "song_id", broadcast_rows, also=("_week",)).where(
         (ts.isNotNull() & in_interval) | (ts.isNull() & vt.isNull())
     )
     return matched.select(

@@ -204,7 +204,7 @@ def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_logs_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each play joined to the version of its song valid when it was played."""
     history = catalog.catalog_history(read_songs(spark, folder), read_song_updates(spark, folder))
-    return catalog.enrich_as_of(read_plays(spark, folder), history)
+    return catalog.enrich_as_of(read_plays(spark, folder), history.checkpoint(eager=True))
 
 
 def daily_plays(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,22 @@ def test_history_intervals_and_as_of_join(spark):
     ], PLAYS_SCHEMA)
     got = sorted((r.duration_sec, r.title) for r in enrich_as_of(plays, history).collect())
     assert got == [(1, "v0"), (2, "v1"), (4, "v2"), (5, "v2")]
+
+
+def test_as_of_join_of_a_song_changed_ten_thousand_times(spark):
+    start, step = T(2026, 3, 2), dt.timedelta(minutes=8)
+    songs = spark.createDataFrame([(1, "before", "x", "Pop", "Happy"), (2, "still", "x", "Pop", "Happy")], SONGS_SCHEMA)
+    changes = _updates(spark, [(i, 1, "upsert", f"v{i}", "x", "Pop", "Sad", start + i * step) for i in range(10_000)])
+    history = catalog_history(songs, changes).checkpoint()
+    ages = [0, 1, 1259, 1260, 1261, 5000, 9998, 9999, 20_000_000]
+    plays = spark.createDataFrame(
+        [(7, 1, start + i * step, i) for i in ages] + [(7, 1, T(1970, 1, 1), -1), (7, 2, T(1970, 1, 1), -2), (7, 2, None, -3)],
+        PLAYS_SCHEMA,
+    )
+    wanted = sorted([(i, f"v{min(i, 9999)}") for i in ages] + [(-1, "before"), (-2, "still"), (-3, "still")])
+    for broadcast_rows in (1_000_000, None):
+        joined = enrich_as_of(plays, history, broadcast_rows)
+        assert sorted((r.duration_sec, r.title) for r in joined.collect()) == wanted
+    # Without a broadcast both sides are dealt out by song and week.
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_week" in next(line for line in plan.splitlines() if "Join Inner" in line)

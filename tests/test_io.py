@@ -243,5 +243,7 @@ def test_catalog_csv_survives_long_and_unclosed_quotes(spark):
     text = ["song_id,title,artist,genre,mood", f'1,"{"x" * 1_000_000}",A,Pop,Sad', '"7",T,A,Pop,Happy', f'8,"{chr(34) * 20_000}",A,Pop,Happy', '9,"open,A,Pop,Happy']
     text += [f"{i},T,A,Pop,Happy" for i in range(10, 10_010)]
     lines = spark.createDataFrame([("songs_metadata/batch=1/songs.csv", i, t) for i, t in enumerate(text, 1)], "file string, line_no int, line string")
-    found = csv_lines.classify_song_records(lines).select("line_no", "status", "song_id").orderBy("line_no").collect()
+    records = csv_lines.classify_song_records(lines, block_lines=1000).checkpoint()
+    assert [r.line for r in records.where("status = 'quarantined'").collect()] == ['9,"open,A,Pop,Happy']
+    found = records.select("line_no", "status", "song_id").orderBy("line_no").collect()
     assert [tuple(r) for r in found] == [(2, "valid", 1), (3, "valid", 7), (4, "valid", 8), (5, "quarantined", None)]
