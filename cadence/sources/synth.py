@@ -23,10 +23,10 @@ SYNTH_GENRES = GENRES[:10]
 SYNTH_MOODS = MOODS[:8]
 SYNTH_ARTISTS = [f"Artist {i:02d}" for i in range(1, 16)]
 
-# Planted listeners: users 1-4 lean to the songs with ids 21-40 (the Sad
-# block of the synthetic catalog); users 5-8 stay loyal to one genre each.
+# Planted listeners: users 1-4 lean to the catalog's Sad songs; users 5-8
+# stay loyal to one genre each.
 SAD_USERS = (1, 4)
-SAD_SONG_IDS = (21, 40)
+SAD_MOOD = "Sad"
 SAD_PROBABILITY = 0.7
 LOYAL_GENRES = {5: "Pop", 6: "Rock", 7: "Jazz", 8: "Hip-Hop"}
 LOYAL_PROBABILITY = 0.9
@@ -66,12 +66,13 @@ def synth_songs(spark: SparkSession, n: int = 100, n_happy: int = 20, n_sad: int
 
 
 def _song_index(songs: DataFrame) -> DataFrame:
-    """(pool, idx, song_id): songs numbered 1.. within each genre and within the whole catalog."""
-    distinct_ids = songs.select("song_id").where(F.col("song_id").isNotNull()).distinct()
-    by_genre = songs.where(F.col("genre").isin(*LOYAL_GENRES.values())).select("genre", "song_id").distinct()
-    whole = consecutive_index(distinct_ids.withColumn("pool", F.lit(_ALL)), "song_id", "idx")
-    per_genre = consecutive_index(by_genre.withColumnRenamed("genre", "pool"), "song_id", "idx", group_col="pool")
-    return whole.select("pool", "idx", "song_id").unionByName(per_genre.select("pool", "idx", "song_id"))
+    """(pool, idx, song_id): songs numbered 1.. within the whole catalog, each planted genre and the Sad songs."""
+    known = songs.where(F.col("song_id").isNotNull())
+    whole = consecutive_index(known.select("song_id").distinct().withColumn("pool", F.lit(_ALL)), "song_id", "idx")
+    by_genre = known.where(F.col("genre").isin(*LOYAL_GENRES.values())).select(F.col("genre").alias("pool"), "song_id")
+    sad = known.where(F.col("mood") == SAD_MOOD).select(F.col("mood").alias("pool"), "song_id")
+    planted = consecutive_index(by_genre.unionByName(sad).distinct(), "song_id", "idx", group_col="pool")
+    return whole.select("pool", "idx", "song_id").unionByName(planted.select("pool", "idx", "song_id"))
 
 
 def synth_logs(spark: SparkSession, songs: DataFrame, end: dt.datetime | str, n: int = 5000, n_users: int = 20,
@@ -82,9 +83,9 @@ def synth_logs(spark: SparkSession, songs: DataFrame, end: dt.datetime | str, n:
     user_id is uniform in 1..n_users, the time uniform at whole seconds in
     [end - days, end] and duration_sec uniform in 30..300. The song follows
     the first rule that applies: users 1-4, with probability 0.7, a uniform
-    id in 21..40; users 5-8, with probability 0.9, a uniform song of their
-    genre (Pop, Rock, Jazz, Hip-Hop), or of the whole catalog if that genre
-    has none; otherwise a uniform song of the catalog.
+    Sad song; users 5-8, with probability 0.9, a uniform song of their genre
+    (Pop, Rock, Jazz, Hip-Hop); otherwise, or if the catalog has no such
+    song, a uniform song of the whole catalog.
     """
     index = _song_index(songs)
     pool_sizes = bounded_broadcast(index.groupBy("pool").agg(F.count("*").alias("_size")), broadcast_rows)
@@ -105,11 +106,11 @@ def synth_logs(spark: SparkSession, songs: DataFrame, end: dt.datetime | str, n:
         rule_draw.alias("_rule"),
         song_draw.alias("_u"),
     )
-    lo, hi = SAD_SONG_IDS
     sad_rule = F.col("user_id").between(*SAD_USERS) & (F.col("_rule") < SAD_PROBABILITY)
-    wants_genre = loyal_genre.isNotNull() & (F.col("_rule") < LOYAL_PROBABILITY) & ~sad_rule
-    with_pool = base.withColumn("_pool", F.when(wants_genre, loyal_genre).otherwise(F.lit(_ALL)))
-    # A genre with no songs falls back to the whole catalog.
+    wants_genre = loyal_genre.isNotNull() & (F.col("_rule") < LOYAL_PROBABILITY)
+    pool = F.when(sad_rule, F.lit(SAD_MOOD)).when(wants_genre, loyal_genre).otherwise(F.lit(_ALL))
+    with_pool = base.withColumn("_pool", pool)
+    # A pool with no songs falls back to the whole catalog.
     sized = with_pool.join(pool_sizes.withColumnRenamed("pool", "_pool"), "_pool", "left").withColumn(
         "_pool", F.when(F.col("_size").isNull(), F.lit(_ALL)).otherwise(F.col("_pool"))
     ).drop("_size").join(pool_sizes.withColumnRenamed("pool", "_pool"), "_pool", "left")
@@ -118,10 +119,4 @@ def synth_logs(spark: SparkSession, songs: DataFrame, end: dt.datetime | str, n:
         bounded_broadcast(index.withColumnRenamed("pool", "_pool").withColumnRenamed("idx", "_idx"), broadcast_rows),
         ["_pool", "_idx"], "left",
     )
-    sad_song = (F.floor(F.col("_u") * (hi - lo + 1)) + lo).cast("bigint")
-    return picked.select(
-        "user_id",
-        F.when(sad_rule, sad_song).otherwise(F.col("song_id")).alias("song_id"),
-        "timestamp",
-        "duration_sec",
-    )
+    return picked.select("user_id", "song_id", "timestamp", "duration_sec")

@@ -65,8 +65,9 @@ def test_heavy_hitters_have_at_least_one_percent(odd):
     assert all(counts[s] >= 0.9 * 0.01 * total and _within(v, counts[s], 0.01) for s, v in got.items())
 
 
-def test_synthetic_log_is_seeded_and_plants_listeners(spark):
-    songs = synth_songs(spark)
+@pytest.mark.parametrize("shift", [0, 1000])
+def test_synthetic_log_is_seeded_and_plants_listeners(spark, shift):
+    songs = synth_songs(spark).withColumn("song_id", F.col("song_id") + shift)
     a = synth_logs(spark, songs, "2024-01-30 00:00:00", num_partitions=2)
     b = synth_logs(spark, songs, "2024-01-30 00:00:00", num_partitions=9)
     assert a.count() == 5000 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -77,9 +78,19 @@ def test_synthetic_log_is_seeded_and_plants_listeners(spark):
                    F.min("user_id"), F.max("user_id")).first()
     assert bounds[0] >= dt.datetime(2023, 12, 31) and bounds[1] <= dt.datetime(2024, 1, 30)
     assert (bounds[2], bounds[3], bounds[4], bounds[5]) == (30, 300, 1, 20)
-    # Users 1-4 pick ids 21-40 with probability 0.7, within three standard errors.
-    sad_pick = a.where("user_id <= 4").agg(F.avg(F.col("song_id").between(21, 40).cast("double"))).first()[0]
-    assert abs(sad_pick - (0.7 + 0.3 * 0.2)) < 3 * (0.25 / 1000) ** 0.5
+    assert enriched.where("mood IS NOT NULL").count() == 5000
+    # Users 1-4 pick a Sad song with probability 0.7, each alike, within three standard errors.
+    sad = [r.song_id for r in songs.where("mood = 'Sad'").collect()]
+    picks = [r.song_id for r in a.where("user_id <= 4").collect()]
+    for some in (sad, sad[:len(sad) // 2]):
+        share = len(some) * (0.7 / len(sad) + 0.3 / 100)
+        assert abs(sum(p in some for p in picks) / len(picks) - share) < 3 * (share * (1 - share) / len(picks)) ** 0.5
+
+
+def test_synthetic_log_without_planted_songs_draws_from_the_whole_catalog(spark):
+    songs = spark.createDataFrame([(7, "A", "x", "Folk", "Calm"), (9, "B", "y", "Folk", "Calm"), (None, "C", "z", "Pop", "Sad")], SONGS_SCHEMA)
+    log = synth_logs(spark, songs, "2024-01-30 00:00:00", n=500)
+    assert {(r.user_id, r.song_id) for r in log.collect()} == {(u, s) for u in range(1, 21) for s in (7, 9)}
 
 
 def test_components_match_union_find(spark, data_root):
