@@ -141,10 +141,11 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         runs = _SPACES.split(text) if _ODD_SPACE.search(text) else text.split()
-        for run in set(runs).difference(self.recent):
-            if len(self.recent) >= self.entries:
-                self.older, self.recent = self.recent, {}
-                return self.encode(text)
+        new = set(runs).difference(self.recent)
+        if len(self.recent) + len(new) > self.entries:
+            # The words of one text are held together, even if they alone exceed the bound.
+            self.older, self.recent, new = self.recent, {}, set(runs)
+        for run in new:
             ids = self.older.get(run)
             self.recent[run] = self._encode_run(run) if ids is None else ids
         return b"".join(map(self.recent.__getitem__, runs))

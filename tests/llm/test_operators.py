@@ -249,3 +249,10 @@ def test_encoders_match_the_library_on_odd_text():
         for text, ids in zip(texts, found, strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
     assert "".join(pieces("a b\n c")) == "a b\n c"
+
+
+def test_a_text_may_have_more_words_than_are_remembered():
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = word_bpe.WordEncoder(path, entries=4), load_tokenizer(path)
+    for text in ("one two three", LONG * 2, "two three four", "river bank"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
