@@ -153,9 +153,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: of each group of near-duplicate documents, keep the one with the smallest doc_id.
 
-    Of rows that share that doc_id, one stays; a group without any doc_id keeps one row.
+    Every group keeps exactly one row, also if it has no doc_id or shares its doc_ids with others.
     """
-    found = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.coalesce("doc_id", F.lit(-(2**63))).alias("_id")).distinct()
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))))
-    return keyed.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    # Ids may be missing or repeated, so groups are formed over row numbers; writing the rows fixes these.
+    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    ids = rows.select("_row", F.col("doc_id").cast("bigint").alias("_id"))
+    grouped = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id"), "_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)

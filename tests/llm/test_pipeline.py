@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from cadence.llm.common import stage_table
+from cadence.llm.simhash import keep_one_of_each_group
 
 
 def test_stages_keep_columns_and_act(spark, docs, folder):
@@ -22,3 +23,11 @@ def test_stages_keep_columns_and_act(spark, docs, folder):
 
 def test_the_whole_run(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    # Made-up texts, far from each other.
+    texts = ["a song about rivers and the sea", "seven recipes for bread with rye flour", "how to mend an old bicycle chain"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[0]), (5, texts[2]), (3, texts[2]), (5, "quite another text under the same id")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, texts[0]), (None, texts[1]), (3, texts[2]), rows[-1]], key=str)
