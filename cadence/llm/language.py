@@ -170,8 +170,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: drop documents whose text shows no language."""
+    """Pipeline stage: drop documents whose text is null or has no letter; without any label to learn from, the others stay too."""
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     rest = [c for c in docs.columns if c != "text"]
     judged = predict_languages(docs.select(F.struct(*rest).alias("row"), "text"), model)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select("row.*", "text").select(*docs.columns)
+    return judged.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select("row.*", "text").select(*docs.columns)

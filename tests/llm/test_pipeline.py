@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cadence.llm.common import stage_table
+from cadence.llm.language import keep_known_languages
 from cadence.llm.simhash import keep_one_of_each_group
 
 
@@ -31,3 +34,9 @@ def test_each_group_keeps_one_row_whatever_its_ids(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[0]), (5, texts[2]), (3, texts[2]), (5, "quite another text under the same id")]
     kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, texts[0]), (None, texts[1]), (3, texts[2]), rows[-1]], key=str)
+
+
+def test_texts_stay_where_no_language_is_labelled(spark, docs):
+    kept = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    expected = docs.where("doc_id IS NULL OR doc_id NOT IN (4, 5, 6, 7)")
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in expected.collect())
