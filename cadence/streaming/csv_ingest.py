@@ -54,4 +54,10 @@ def read_valid(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return quarantine(read_classified(spark, out))
+    """Rejected lines, among them those of files whose header has not arrived so far."""
+    last = versioned.latest_version(spark, f"{out}/classified")
+    judged = versioned.read_versions(spark, f"{out}/classified", upto=last, column="batch")
+    staged = versioned.read_versions(spark, f"{out}/staged", upto=last, column="batch")
+    headers = staged.where(F.col("line_no") == 1).select("file")
+    waiting = classify_play_lines(staged.join(headers, "file", "left_anti"))
+    return quarantine(judged).unionByName(quarantine(waiting))

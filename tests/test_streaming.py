@@ -13,8 +13,9 @@ from cadence.operators.sessions import listening_sessions
 from cadence.plans.catalog_table import read_catalog_table
 from cadence.plans.incremental import refresh_report
 from cadence.plans.report import report_frames
+from cadence.schemas import CSV_LINES_SCHEMA
 from cadence.sources import csv_files
-from cadence.sources.csv_lines import ingest_play_lines
+from cadence.sources.csv_lines import classify_play_lines, ingest_play_lines, quarantine
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 from cadence.streaming import catalog as catalog_stream
 from cadence.streaming import csv_ingest, plays as play_stream
@@ -78,6 +79,20 @@ def test_catalog_and_csv_streams_equal_batch(spark, scratch, data_root):
     assert classified.count() == lines.where(F.col("file").startswith("listening_logs/")).count()
 
 
+def test_lines_without_their_header_are_quarantined(spark, scratch):
+    # Made-up lines: the header of the first file arrives late, that of the second never.
+    rows = [(0, "listening_logs/a.csv", 2, "1,2,2024-01-01 00:00:00,30"), (1, "listening_logs/a.csv", 3, "x,2,2024-01-01 00:00:00,30"),
+            (2, "listening_logs/b.csv", 2, "1,2,2024-01-01 00:00:00,30"), (3, "listening_logs/b.csv", 3, ""),
+            (4, "listening_logs/a.csv", 1, "user_id,song_id,timestamp,duration_sec")]
+    base = os.path.join(scratch, "stream_headless")
+    for part in (rows[:4], rows[4:]):
+        spark.createDataFrame(part, CSV_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+        csv_ingest.stream_play_csv_ingest(spark, f"{base}/lines", f"{base}/out", f"{base}/ck")
+    expected = quarantine(classify_play_lines(spark.createDataFrame(rows, CSV_LINES_SCHEMA)))
+    assert expected.count() == 2
+    assert rows_of(csv_ingest.read_quarantine(spark, f"{base}/out")) == rows_of(expected)
+
+
 def test_incremental_report_ends_equal_to_full_report(spark, scratch, data_root):
     folder = f"{data_root}/sf0.001"
     plays, songs = read_plays(spark, folder), read_songs(spark, folder)
