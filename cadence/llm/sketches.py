@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from cadence.llm.common import read_table, slices
 
 SHINGLE = 16
-# One hash in KEEP_ONE_IN is kept.
-KEEP_ONE_IN = 16
+# One hash in KEEP_ONE_IN is kept: enough that short texts that share a few words share a hash.
+KEEP_ONE_IN = 2
 NO_ID = -(2**63)
 
 

@@ -184,6 +184,16 @@ def test_fingerprints_compare_a_text_with_its_edit_and_successor(spark, folder):
     assert Counter(map(tuple, sketches.document_fingerprints(spark, folder).collect())) == Counter(expected)
 
 
+def test_short_texts_are_like_their_edits():
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(list("abcdefgh "), n)) for n in range(60, 260)]
+    for text, donor in zip(texts, texts[1:]):
+        changed = sketches.edited(text, donor)
+        whole, other = (np.unique(sketches.shingle_hashes(t.encode())) for t in (text, changed))
+        exact = len(np.intersect1d(whole, other)) / len(whole)
+        assert abs(sketches.containment(sketches.sketch(text), sketches.sketch(changed)) - exact) < 0.25
+
+
 def test_merged_sketches_are_the_sketch_of_both():
     parts = [sketches.shingle_hashes(t.encode()) for t in (LONG * 2, "an entirely different text about tides and moons")]
     both = np.unique(np.concatenate(parts))
