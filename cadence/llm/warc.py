@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read_table, slices
+from cadence.llm.common import read_table, slices, stage_table
 from cadence.plans.workspace import job_folder
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 # Bytes of records that are written as one row; a file holds up to FILE_ROWS rows.
 ROW_BYTES, FILE_ROWS = 1 << 20, 32
+# Pages with equal payloads are dealt out in parts of at most about one in PARTS of all pages.
+PARTS = 1000
 RECORD_FIELDS = (
     "record_id string, origin_id string, segment int, total_length bigint, page_id bigint, url string, "
     "record_type string, refers_to bigint, digest string, block binary"
@@ -101,9 +103,16 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, segmen
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"), F.octet_length(html).alias("size"))
-    first = rows.where(F.col("size") >= min_revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("keeper"))
+    first = rows.where(F.col("size") >= min_revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("keeper"), F.count(F.lit(1)).alias("n"))
+    first = stage_table(first, "payloads")
+    part_rows = max(1.0, (first.agg(F.sum("n")).first()[0] or 0) / PARTS)
+    # Fewer than PARTS payloads are that frequent; each has its first page repeated once per part.
+    parts = F.ceil(F.col("n") / part_rows)
+    frequent = F.broadcast(first.where(F.col("n") > part_rows).select("sha1", parts.alias("parts")))
+    rows = rows.join(frequent, "sha1", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
+    first = first.select("sha1", "keeper", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
     repeat = F.col("keeper").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("keeper"))
-    judged = rows.join(first, "sha1", "left").select("page_id", "url", F.when(~repeat, F.col("html")).alias("html"), "sha1", "size", F.when(repeat, F.col("keeper")).alias("refers_to"))
+    judged = rows.join(first, ["sha1", "part"], "left").select("page_id", "url", F.when(~repeat, F.col("html")).alias("html"), "sha1", "size", F.when(repeat, F.col("keeper")).alias("refers_to"))
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -61,6 +62,22 @@ def test_archives_return_whole_payloads(spark, scratch):
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
 
 
+def test_pages_with_one_payload_are_spread_over_tasks(spark, scratch):
+    pages = spark.range(1000).selectExpr("id as page_id", "concat('u', id) as url", "if(id % 10 = 0, concat('p', id), 'same') as html")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        warc.write_warc(pages, f"{scratch}/spread")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    records = [list(warc.parse_records(f.read_bytes())) for f in Path(f"{scratch}/spread").glob("part-*")]
+    assert sum(map(len, records)) == 1000 and max(map(len, records)) < 300
+    assert sum(f["warc-type"] == "revisit" for part in records for f, _ in part) == 899
+
+
 def test_a_missing_segment_fails(spark, scratch):
     warc.write_warc(spark.createDataFrame([(1, "u", "x" * 5000)], "page_id long, url string, html string"), f"{scratch}/cut", segment_bytes=1000)
     segments = warc.read_records(spark, f"{scratch}/cut", segmented=True)
