@@ -49,3 +49,8 @@ def date_literal(value: dt.date | str) -> Column:
     """A DATE literal from a Python date or ISO string."""
     text = value.isoformat() if isinstance(value, dt.date) else value[:10]
     return F.lit(text).cast("date")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour at or before ``ts``, as a TIMESTAMP_NTZ (``date_trunc`` would go through the session time zone)."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))

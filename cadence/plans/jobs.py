@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import activity, approx, artists, catalog, colisten, genres, learning, listeners, quality
-from cadence.operators import recommend, sessions
+from cadence.operators import accounts, activity, approx, artists, catalog, changes, colisten, concurrency, genres
+from cadence.operators import influence, learning, listeners, quality, reach, recap, recommend, sampling, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.functions.time import week_start_timestamp
@@ -21,7 +21,7 @@ from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
 from cadence.schemas import PLAYS_SCHEMA, SONG_COLUMNS
-from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
+from cadence.sources.tables import read_all_plays, read_csv_lines, read_plays, read_song_updates, read_songs
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,6 +444,43 @@ def song_mood_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
+def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest number of plays running at once in every hour, and when."""
+    return concurrency.peak_concurrent_plays(read_plays(spark, folder))
+
+
+def listener_recap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listener's favourites, active days, longest streak and standing."""
+    return recap.listener_recap(read_plays(spark, folder), read_songs(spark, folder))
+
+
+def coordinated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that play the same songs at the same minutes as others, own and partner apps together."""
+    return accounts.coordinated_accounts(read_all_plays(spark, folder))
+
+
+def song_play_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs whose daily plays doubled or halved for good, own and partner apps together."""
+    return changes.song_play_changes(read_all_plays(spark, folder))
+
+
+def distinct_listeners_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners of every range of whole weeks in the log, from stored daily summaries."""
+    path = job_folder(spark, "daily_listeners")
+    reach.write_daily_listeners(read_plays(spark, folder), path)
+    return reach.listeners_by_range(spark, path, reach.weekly_ranges(dt.date(2026, 3, 2), 8))
+
+
+def play_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten thousand plays, longer ones likelier, with the seconds that each stands for."""
+    return sampling.play_sample(read_plays(spark, folder))
+
+
+def song_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every played song's share of a random walk over listeners' shared songs."""
+    return influence.song_influence(read_plays(spark, folder))
+
+
 def csv_scan_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The play log written as CSV and scanned back with the declared schema."""
     path = job_folder(spark, "csv_scan_logs")

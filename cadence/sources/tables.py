@@ -10,6 +10,7 @@ from cadence.schemas import CSV_LINES_SCHEMA, PLAYS_SCHEMA, SONG_UPDATES_SCHEMA,
 
 _SCHEMAS = {
     "plays": PLAYS_SCHEMA,
+    "partner_plays": PLAYS_SCHEMA,
     "songs": SONGS_SCHEMA,
     "song_updates": SONG_UPDATES_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
@@ -37,6 +38,11 @@ def read_plays(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "plays")
 
 
+def read_all_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The plays of the service's own apps and of partner apps together."""
+    return read_plays(spark, folder).unionByName(read_table(spark, folder, "partner_plays"))
+
+
 def read_songs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "songs")
 

@@ -10,11 +10,12 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["plays", "songs", "song_updates", "csv_lines"]
+TABLES = ["plays", "songs", "song_updates", "csv_lines", "partner_plays"]
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,8 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
