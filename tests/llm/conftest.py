@@ -41,5 +41,5 @@ def folder(docs, scratch) -> str:
 
 @pytest.fixture(scope="session")
 def empty_folder(docs, scratch) -> str:
-    docs.limit(0).write.parquet(f"{scratch}/empty/documents.parquet")
-    return f"{scratch}/empty"
+    docs.limit(0).write.parquet(f"{scratch}/corpus-without-rows/documents.parquet")
+    return f"{scratch}/corpus-without-rows"
