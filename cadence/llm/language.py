@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from cadence.llm.common import read_table, slices
 
@@ -32,90 +33,146 @@ def words(text: str) -> list[str]:
     return found if any(map(str.isalpha, found)) or any(c.isalpha() for w in found for c in w) else []
 
 
+def gram_hashes(found: list[str], longest: int) -> list[np.ndarray]:
+    """Hashes of the n-grams of ``found``, padded as ``^word$`` and joined: one array per n from 1 to ``longest``.
+
+    Each array has one number for every character that an n-gram begins at,
+    0 where it would go beyond its word.
+    """
+    text = np.frombuffer("".join(f"^{w}$" for w in found).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ends = np.cumsum([len(w) + 2 for w in found])
+    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(text))
+    out, grams = [], np.zeros(len(text), np.uint64)
+    for n in range(1, longest + 1):
+        following = np.zeros(len(text), np.uint64)
+        following[: max(0, len(text) - n + 1)] = text[n - 1 :]
+        grams = (grams + following + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(29)
+        out.append(np.where(left >= n, grams, 0))
+    return out
+
+
+@dataclass
+class Frequencies:
+    """Log frequencies by language, one row per key; keys are 64-bit hashes in ascending order."""
+
+    keys: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def build(cls, keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, size: int) -> Frequencies:
+        """From one row per key and language (its number below ``size``)."""
+        known, row = np.unique(keys, return_inverse=True)
+        table = np.zeros((len(known), size))
+        np.add.at(table, (row, languages), counts)
+        return cls(known, np.log((table + SMOOTHING) / (table.sum(axis=0) + SMOOTHING * max(1, len(known)))).astype(np.float32))
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, -1 for unknown ones."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and of character n-grams, one column per language."""
+    """Log frequencies of words and of character n-grams, the latter by length."""
 
     languages: list[str]
-    longest: int
-    table: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    grams: list[Frequencies]
     seen: dict[str, int] = field(default_factory=dict)
     # One row of scores per word in ``seen``; it grows by doubling.
-    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
     # Words whose scores are remembered between texts.
-    remembered: int = 400_000
-
-    def back_off(self, word: str) -> np.ndarray:
-        """Score of an unseen word: from each place take the longest n-gram that is known."""
-        padded, at, score = f"^{word}$", 0, np.zeros(len(self.languages))
-        while at < len(padded):
-            for n in range(min(self.longest, len(padded) - at), 0, -1):
-                known = self.grams.get(padded[at : at + n])
-                if known is not None:
-                    score += known
-                    break
-            else:
-                n = 1
-            at += n
-        return score
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without any letter or language."""
-        found = words(text or "")
-        if not found or not self.languages:
-            return UNKNOWN, 0.0
-        counts = Counter(found)
-        if len(self.seen) > self.remembered:
-            self.seen.clear()
-        unseen = [word for word in counts if word not in self.seen]
-        if len(self.seen) + len(unseen) > len(self.scores):
-            grown = np.zeros((2 * (len(self.seen) + len(unseen)), len(self.languages)))
+    remembered: int = 200_000
+
+    def back_off(self, found: list[str]) -> np.ndarray:
+        """Scores of unseen words: from each place take the longest n-gram that is known, then go on behind it."""
+        hashes = gram_hashes(found, len(self.grams))
+        step = np.ones(len(hashes[0]), np.int64)
+        value = np.zeros((len(step), len(self.languages)), np.float32)
+        for n, (known, keys) in enumerate(zip(self.grams, hashes, strict=True), 1):
+            at = known.rows(keys)
+            hit = (at >= 0) & (keys != 0)
+            step[hit], value[hit] = n, known.scores[at[hit]]
+        ends = np.cumsum([len(w) + 2 for w in found])
+        total, place, live = np.zeros((len(found), len(self.languages)), np.float32), np.append(0, ends[:-1]), np.arange(len(found))
+        while len(live):
+            total[live] += value[place[live]]
+            place[live] += step[place[live]]
+            live = live[place[live] < ends[live]]
+        return total
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the scores of words not in ``seen``."""
+        at = self.words.rows(_word_hashes(new))
+        score = np.empty((len(new), len(self.languages)), np.float32)
+        score[at >= 0] = self.words.scores[at[at >= 0]]
+        if len(unknown := np.flatnonzero(at < 0)):
+            score[unknown] = self.back_off([new[i] for i in unknown])
+        first = len(self.seen)
+        if first + len(new) > len(self.scores):
+            grown = np.zeros((2 * (first + len(new)), len(self.languages)), np.float32)
             grown[: len(self.scores)] = self.scores.reshape(-1, len(self.languages))
             self.scores = grown
-        for word in unseen:
-            known = self.table.get(word)
-            self.scores[len(self.seen)] = self.back_off(word) if known is None else known
-            self.seen[word] = len(self.seen)
-        at = np.fromiter(map(self.seen.__getitem__, counts), np.int64, len(counts))
-        total = np.fromiter(counts.values(), np.float64, len(counts)) @ self.scores[at]
-        odds = np.exp(total - total.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
-
-
-def _log_frequencies(counts: dict[str, np.ndarray], size: int) -> dict[str, np.ndarray]:
-    total = np.sum(list(counts.values()), axis=0) if counts else np.zeros(size)
-    return {k: np.log((v + SMOOTHING) / (total + SMOOTHING * len(counts))) for k, v in counts.items()}
-
-
-def build_model(counts: Iterable[tuple[str, str, int]], longest: int) -> LanguageModel:
-    """A model from (language, word, occurrences)."""
-    counts = list(counts)
-    languages = sorted({c[0] for c in counts})
-    column = {lang: i for i, lang in enumerate(languages)}
-    seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, n in counts:
-        seen[word][column[lang]] += n
-    for word, n in seen.items():
-        padded = f"^{word}$"
-        for size in range(1, longest + 1):
-            for at in range(len(padded) - size + 1):
-                grams[padded[at : at + size]] += n
-    by_size: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
-    for gram, n in grams.items():
-        by_size[len(gram)][gram] = n
-    known = {k: v for part in by_size.values() for k, v in _log_frequencies(part, len(languages)).items()}
-    return LanguageModel(languages, longest, _log_frequencies(seen, len(languages)), known)
-
-
-def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, words_per_language: int = 20_000, longest: int = 5) -> LanguageModel:
+        self.scores[first : first + len(new)] = score
+        self.seen.update(zip(new, range(first, first + len(new))))
+
+    def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability; ``und`` and 0 without any letter or language."""
+        counted = [Counter(words(text or "")) if self.languages else Counter() for text in texts]
+        if len(self.seen) > self.remembered:
+            self.seen.clear()
+        if new := list(set().union(*counted) - self.seen.keys()):
+            self._learn(new)
+        out = []
+        for counts in counted:
+            if not counts:
+                out.append((UNKNOWN, 0.0))
+                continue
+            at = np.fromiter(map(self.seen.__getitem__, counts), np.int64, len(counts))
+            total = np.fromiter(counts.values(), np.float64, len(counts)) @ self.scores[at].astype(np.float64)
+            odds = np.exp(total - total.max())
+            best = int(odds.argmax())
+            out.append((self.languages[best], float(odds[best] / odds.sum())))
+        return out
+
+
+def _word_hashes(found: Iterable[str]) -> np.ndarray:
+    return np.array([*map(xxh64_intdigest, found)], np.uint64)
+
+
+def count_features(counts: Counter, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Size (0 for whole words, else n), hash and occurrences of all words in ``counts`` and their n-grams."""
+    found, n = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
+    parts = [(np.zeros(len(found), np.int64), _word_hashes(found), n)]
+    lengths = np.array([len(w) + 2 for w in found], np.int64)
+    for size, keys in enumerate(gram_hashes(found, longest), 1):
+        keys, row = np.unique(keys, return_inverse=True)
+        total = np.bincount(row, np.repeat(n, lengths), len(keys)).astype(np.int64)
+        parts.append((np.full(np.count_nonzero(keys), size), keys[keys != 0], total[keys != 0]))
+    return tuple(np.concatenate(c) for c in zip(*parts))
+
+
+def build_model(features: Iterable[tuple[str, np.ndarray, np.ndarray, np.ndarray]], longest: int) -> LanguageModel:
+    """A model from each language's size, hash and occurrences of words and n-grams, as :func:`count_features` gives them."""
+    features = list(features)
+    languages = sorted({f[0] for f in features})
+    column = np.concatenate([np.full(len(f[1]), languages.index(f[0])) for f in features] or [np.zeros(0, np.int64)])
+    size, keys, n = (np.concatenate([f[i] for f in features] or [np.zeros(0, t)]) for i, t in ((1, np.int64), (2, np.uint64), (3, np.int64)))
+    tables = [Frequencies.build(keys[size == s], column[size == s], n[size == s], len(languages)) for s in range(longest + 1)]
+    return LanguageModel(languages, tables[0], tables[1:])
+
+
+def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, longest: int = 5) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), whose rows need all three.
 
-    The model is fitted on a sample of about ``texts_per_language`` texts of
-    each language, picked by a hash of their ids, and keeps each language's
-    ``words_per_language`` commonest words; both bound what reaches the driver.
+    The model is fitted on a sample of about ``texts_per_language`` whole texts
+    of each language, picked by a hash of their ids. It keeps all of their
+    words and n-grams, as hashes with one number per language, so the sample
+    bounds what reaches the driver.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(F.xxhash64("doc_id").alias("pick"), "text", "lang")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -130,11 +187,15 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, words_p
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found[lang].update(words(text))
             for lang, counter in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counter), pa.string()), pa.array(counter.keys(), pa.string()), pa.array(counter.values(), pa.int64())], ["lang", "word", "n"])
+                size, keys, n = count_features(counter, longest)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(size), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "size", "key", "n"])
 
-    counts = sample.select("text", "lang").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    return build_model(map(tuple, counts.withColumn("_rank", rank).where(F.col("_rank") <= words_per_language).drop("_rank").collect()), longest)
+    counts = sample.select("text", "lang").mapInArrow(count, "lang string, size bigint, key bigint, n bigint").groupBy("lang", "size", "key").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()
+    lang = table["lang"].combine_chunks().dictionary_encode()
+    size, keys, n = (table[c].to_numpy() for c in ("size", "key", "n"))
+    mine = [lang.indices.to_numpy() == i for i in range(len(lang.dictionary))]
+    return build_model([(name, size[m], keys[m].view(np.uint64), n[m]) for name, m in zip(lang.dictionary.to_pylist(), mine, strict=True)], longest)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -149,7 +210,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shared.value.predict(t) for t in batch.column(at).to_pylist()]
+            found = shared.value.predict(batch.column(at).to_pylist())
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, lang, score], [*batch.schema.names, "lang_pred", "score"])
 
@@ -169,9 +230,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predict_languages(texts, model).drop("text")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: drop documents whose text is null or has no letter; without any label to learn from, the others stay too."""
+def keep_languages(docs: DataFrame, languages: Sequence[str], sure: float = 0.9) -> DataFrame:
+    """Drop documents in other languages than ``languages``, and those without a letter.
+
+    The language is predicted from the text, by a model learned from the
+    labelled ones among ``docs`` (doc_id, text, lang). A document goes if the
+    model gives another language a probability of ``sure`` or more; in doubt it
+    stays. Where no language could be learned, all texts with a letter stay.
+    All columns stay as they are.
+    """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     rest = [c for c in docs.columns if c != "text"]
     judged = predict_languages(docs.select(F.struct(*rest).alias("row"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select("row.*", "text").select(*docs.columns)
+    wanted = F.when(F.col("lang_pred") == UNKNOWN, F.col("text").rlike(r"\p{L}")).otherwise(F.col("lang_pred").isin(*languages) | (F.col("score") < sure))
+    return judged.where(wanted).select("row.*", "text").select(*docs.columns)
+
+
+def keep_english(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: keep English documents for an English training corpus."""
+    return keep_languages(docs, ["en"])

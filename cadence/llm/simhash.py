@@ -156,9 +156,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Every group keeps exactly one row, also if it has no doc_id or shares its doc_ids with others.
     """
     # Ids may be missing or repeated, so groups are formed over row numbers; writing the rows fixes these.
-    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    ids = rows.select("_row", F.col("doc_id").cast("bigint").alias("_id"))
+    rows = stage_table(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    found = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "doc.text"), shingle_words=4, max_bits=4)
+    ids = rows.select("_row", F.col("doc.doc_id").cast("bigint").alias("_id"))
     grouped = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
     first = grouped.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id"), "_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(first.select("first._row"), "_row", "left_semi").select("doc.*")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read_table, slices
+from cadence.llm.common import read_table, slices, stage_table
 from cadence.llm.tokens import ENCODE_ROWS, piece_encoder, tokenizer_file
 from cadence.plans.workspace import job_folder
 
@@ -40,18 +40,19 @@ _PAD = b"\0" * 7
 
 def _selectors(widths: np.ndarray) -> np.ndarray:
     """For each place of each block, the selector with most ids such that all of them fit it."""
-    chosen = np.full((len(widths), BLOCK), ESCAPE, np.uint8)
+    chosen = np.zeros((len(widths), BLOCK), np.uint8)
     # widest[j] holds the greatest width among 2**j ids from each place on.
     widest = [widths]
     for j in range(5):
         last = widest[-1]
         widest.append(np.maximum(last[:, : -(1 << j)], last[:, 1 << j :]))
-    for s in range(ESCAPE - 2, -1, -1):
+    # Later selectors hold fewer and wider ids, so all after the first that fits do too: count those that don't.
+    for s in range(ESCAPE - 1):
         n = int(COUNTS[s])
         j = n.bit_length() - 1
-        top = np.maximum(widest[j][:, :BLOCK], widest[j][:, n - (1 << j) :][:, :BLOCK])
-        # Selectors fall as they fit more ids, so the least that fits is the best.
-        np.minimum(chosen, np.where(top <= np.uint8(WIDTHS[s]), np.uint8(s), np.uint8(ESCAPE)), out=chosen)
+        first, second = widest[j][:, :BLOCK], widest[j][:, n - (1 << j) :][:, :BLOCK]
+        chosen += np.maximum(first, second) > np.uint8(WIDTHS[s])
+    chosen[chosen == ESCAPE - 1] = ESCAPE
     return chosen
 
 
@@ -65,8 +66,9 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stride = BLOCK + int(COUNTS[0])
     padded = np.zeros((blocks, stride), np.uint64)  # zeros beyond a block's end fit anywhere
     padded[:, :BLOCK] = whole.reshape(blocks, BLOCK)
-    # Bits per id; rounding may add a bit to ids of over 53 bits, which is harmless.
-    widths = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
+    # Bits per id; rounding may add a bit to large ids, which is harmless.
+    exponents = padded.astype(np.float32).view(np.uint32) >> np.uint32(23)
+    widths = (np.maximum(exponents, np.uint32(126)) - np.uint32(126)).astype(np.uint8)
     selector, flat = _selectors(widths), padded.reshape(-1)
     # Walk all blocks in step: word i of every block that still has ids.
     at, live, begins = np.zeros(blocks, np.int64), np.arange(blocks), np.zeros((blocks, BLOCK), bool)
@@ -166,12 +168,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(sections, "content binary").select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read files of :func:`write_token_files`.
 
-    Returns the documents (shard, section, doc_id, local_start, n_tokens and
-    ids as little-endian unsigned 32-bit integers) and, per shard and section,
-    the ids in all files before it. :func:`with_starts` joins the two.
+    Returns the documents: shard, section, doc_id, local_start (ids before it
+    in its file), n_tokens and ids as little-endian unsigned 32-bit integers.
     """
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,19 +189,21 @@ def read_token_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary.cast(pa.binary())], ["shard", "section", "doc_id", "local_start", "n_tokens", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    shard, section, n = (F.conv(F.hex(F.substring("content", 8 * k + 1, 8)), 16, 10).cast("bigint") for k in (1, 2, 4))
-    heads = files.select(shard.alias("shard"), section.alias("section"), n.alias("_n"))
-    # Ids before each file: those of earlier shards, then those of earlier sections of its shard.
-    shards = heads.groupBy("shard").agg(F.sum("_n").alias("_n"))
-    earlier = shards.select("shard", (F.sum("_n").over(Window.orderBy("shard")) - F.col("_n")).alias("_earlier"))
-    own = F.sum("_n").over(Window.partitionBy("shard").orderBy("section")) - F.col("_n")
-    begins = heads.withColumn("_own", own).join(earlier, "shard").select("shard", "section", (F.col("_earlier") + F.col("_own")).alias("_begin"))
     schema = "shard bigint, section bigint, doc_id bigint, local_start bigint, n_tokens bigint, ids binary"
-    return files.select("content").mapInArrow(documents, schema), begins
+    return files.select("content").mapInArrow(documents, schema)
+
 
+def with_starts(documents: DataFrame) -> DataFrame:
+    """Turn each document's place in its file into start, its place in the whole corpus.
 
-def with_starts(documents: DataFrame, begins: DataFrame) -> DataFrame:
-    """Turn each document's place in its file into its place in the whole corpus."""
+    ``documents`` is read twice: pass a table, not the reading of files.
+    """
+    files = documents.groupBy("shard", "section").agg(F.sum("n_tokens").alias("_n"))
+    # Ids before each file: those of earlier shards, then those of earlier sections of its shard.
+    shards = files.groupBy("shard").agg(F.sum("_n").alias("_n"))
+    earlier = shards.select("shard", (F.sum("_n").over(Window.orderBy("shard")) - F.col("_n")).alias("_earlier"))
+    own = F.sum("_n").over(Window.partitionBy("shard").orderBy("section")) - F.col("_n")
+    begins = files.withColumn("_own", own).join(earlier, "shard").select("shard", "section", (F.col("_earlier") + F.col("_own")).alias("_begin"))
     return documents.join(begins, ["shard", "section"]).withColumn("start", F.col("_begin") + F.col("local_start")).drop("_begin", "local_start")
 
 
@@ -208,7 +211,6 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all documents to token files and report each document as read back from them."""
     out = job_folder(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), out, tokenizer_file("byte_bpe_50k.json"), end_id=2)
-    documents, begins = read_token_files(spark, out)
-    sums = documents.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    sums = stage_table(read_token_files(spark, out).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-sums")
     doc_id = F.when(F.col("doc_id") != -(2**63), F.col("doc_id"))
-    return with_starts(sums, begins).select(doc_id.alias("doc_id"), "start", "n_tokens", "ids_crc32")
+    return with_starts(sums).select(doc_id.alias("doc_id"), "start", "n_tokens", "ids_crc32")

@@ -58,7 +58,7 @@ ENCODE_ROWS = 256
 class PieceEncoder:
     """Encodes texts piece by piece, remembering up to ``2 * entries`` recent pieces, of about 200 bytes each."""
 
-    def __init__(self, path: str, entries: int = 800_000):
+    def __init__(self, path: str, entries: int = 500_000):
         self.tokenizer, self.entries = load_tokenizer(path), entries
         self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")

@@ -101,9 +101,37 @@ def test_texts_without_letters_have_no_language(spark, folder):
 
 
 def test_unseen_words_fall_back_to_letter_runs():
-    model = language.build_model([("en", "thing", 9), ("en", "nothing", 5), ("de", "schule", 9), ("de", "schnee", 5)], longest=4)
-    assert model.predict("something")[0] == "en"
-    assert model.predict("schnell")[0] == "de"
+    counts = {"en": Counter(thing=9, nothing=5), "de": Counter(schule=9, schnee=5)}
+    model = language.build_model([(lang, *language.count_features(n, 4)) for lang, n in counts.items()], longest=4)
+    assert [lang for lang, _ in model.predict(["something", "schnell", "thing", "42"])] == ["en", "de", "en", "und"]
+
+
+def test_unseen_words_score_by_their_longest_known_letter_runs():
+    pick = np.random.default_rng(2)
+    draw = lambda letters: "".join(pick.choice(list(letters), pick.integers(1, 9)))
+    counts = {"a": Counter(draw("abcd") for _ in range(60)), "b": Counter(draw("cdefé") for _ in range(60))}
+    model = language.build_model([(lang, *language.count_features(n, 3)) for lang, n in counts.items()], longest=3)
+    grams = [{g: [sum(n * f"^{w}$"[i : i + size].__eq__(g) for w, n in counts[lang].items() for i in range(len(w) + 3 - size)) for lang in "ab"]
+              for lang in "ab" for w in counts[lang] for i in range(len(w) + 3 - size) for g in [f"^{w}$"[i : i + size]]} for size in (1, 2, 3)]
+    for word in [draw("abcdefég") for _ in range(50)]:
+        padded, at, expected = f"^{word}$", 0, np.zeros(2)
+        while at < len(padded):
+            size = next((s for s in (3, 2, 1) if len(padded) >= at + s and padded[at : at + s] in grams[s - 1]), None)
+            if size:
+                known = grams[size - 1]
+                expected += np.log((np.array(known[padded[at : at + size]]) + 0.5) / (np.sum(list(known.values()), axis=0) + 0.5 * len(known)))
+            at += size or 1
+        assert np.allclose(model.back_off([word, "x"])[0], expected, atol=1e-3)
+
+
+def test_rare_words_are_learned_too(spark):
+    # Made-up words of letters that both languages share; each text has some that occur nowhere else.
+    pick = np.random.default_rng(4)
+    vocabulary = ["".join(pick.choice(list("abcdefgh"), 8)) for _ in range(30_000)]
+    rows = [(i, " ".join(vocabulary[i * 300 : i * 300 + 300]), "xy"[i % 2]) for i in range(100)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.words.keys) == len(set(vocabulary))
+    assert [lang for lang, _ in model.predict(r[1][-60:] for r in rows)] == [r[2] for r in rows]
 
 
 def _expected_lines(min_docs: int = 3) -> Counter:
