@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.llm.common import read_table, stage_table
-from cadence.llm.language import keep_known_languages
+from cadence.llm.language import keep_english
 from cadence.llm.lines import drop_boilerplate
 from cadence.llm.packing import pack_stage
 from cadence.llm.simhash import keep_one_of_each_group
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_english),
     ("repeated lines", drop_boilerplate),
     ("near duplicates", keep_one_of_each_group),
     ("packing", pack_stage),
