@@ -70,7 +70,7 @@ def pack_vectors(vectors: DataFrame, group: str, rows: int) -> DataFrame:
 
         def block(key: int) -> pa.RecordBatch:
             ids, found = zip(*held.pop(key), strict=True)
-            dims = max(map(len, found))
+            dims = max(1, *map(len, found))  # vectors without components count as zeros too
             values = np.zeros((dims, len(ids)), np.int64)
             for i, v in enumerate(found):
                 values[: len(v), i] = v

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, slices
-from cadence.llm.tokens import SPACE, byte_symbols, tokenizer_file
+from cadence.llm.tokens import SPACE, byte_symbols, load_tokenizer, tokenizer_file
 
 # Stands for the end-of-word suffix; no byte-level symbol is a line feed.
 END = "\n"
@@ -72,6 +72,7 @@ class WordEncoder:
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.buffer = np.frombuffer(b"".join(parts), np.uint8)
         self.entries, self.recent, self.older = entries, {}, {}
+        self.library = load_tokenizer(path)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side.
@@ -131,6 +132,10 @@ class WordEncoder:
             if part in self.special:
                 out.append(self.special[part])
                 continue
+            if not part.isascii() and any(unicodedata.category(c) == "Cn" for c in part):
+                # Characters newer than Python's tables: only the library knows their case and class.
+                out.append(np.array(self.library.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+                continue
             plain = unicodedata.normalize("NFC", part)
             plain = plain.lower() if plain.isascii() else "".join(map(str.lower, plain))
             for word in self.word.findall(plain):

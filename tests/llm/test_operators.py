@@ -134,6 +134,18 @@ def test_rare_words_are_learned_too(spark):
     assert [lang for lang, _ in model.predict(r[1][-60:] for r in rows)] == [r[2] for r in rows]
 
 
+def test_embeddings_are_compared_in_whole_steps(spark, scratch):
+    odd = [(20, []), (21, []), (22, None), (40, [0.5, None]), (41, [float("nan")]), (42, [float("inf"), 1.0]), (60, [0.51, -0.01]), (61, [-0.3]), (None, [1.0])]
+    for name, rows in (("odd", odd), ("void", odd[:3]), ("none", [])):
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings-{name}/embeddings.parquet")
+        whole = {i: [int(np.floor(64 * float(np.float32(x)))) for x in v] for i, v in rows if i is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)}
+        expected = []
+        for q in [i for i in whole if i % 20 == 0]:
+            ranked = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:20]
+            expected += [(q, n, i, -score) for n, (score, i) in enumerate(ranked, 1)]
+        assert sorted(map(tuple, topk.nearest_embeddings(spark, f"{scratch}/embeddings-{name}").collect())) == sorted(expected)
+
+
 def _expected_lines(min_docs: int = 3) -> Counter:
     def key(line: str) -> str:
         return line.strip(" \t\n\v\f\r").translate(UPPER)
@@ -306,6 +318,16 @@ def test_encoders_match_the_library_on_odd_text():
     assert "".join(pieces("a b\n c")) == "a b\n c"
 
 
+def test_characters_beyond_the_tables_match_the_library():
+    random = np.random.default_rng(6)
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = word_bpe.WordEncoder(path), load_tokenizer(path)
+    for _ in range(4000):
+        codes = random.integers(0x20, 0x20000, random.integers(1, 12))
+        text = "".join(chr(c) if random.random() < 0.6 and not 0xD800 <= c < 0xE000 else "aB "[c % 3] for c in codes.tolist())
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_a_text_may_have_more_words_than_are_remembered():
     path = tokenizer_file("word_bpe_49k.json")
     encoder, tokenizer = word_bpe.WordEncoder(path, entries=4), load_tokenizer(path)
