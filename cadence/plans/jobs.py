@@ -21,7 +21,7 @@ from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
 from cadence.schemas import PLAYS_SCHEMA, SONG_COLUMNS
-from cadence.sources.tables import read_all_plays, read_csv_lines, read_plays, read_song_updates, read_songs
+from cadence.sources.tables import read_all_plays, read_csv_lines, read_plays, read_song_updates, read_songs, read_table
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,8 +439,9 @@ def listener_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def song_mood_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted moods of songs with a null or non-canonical mood."""
-    predictions, _ = learning.song_mood_classifier(read_plays(spark, folder), read_songs(spark, folder))
+    """Predicted moods of songs with a null or non-canonical mood, from own and partner apps' plays."""
+    partners = read_table(spark, folder, "partner_plays")
+    predictions, _ = learning.song_mood_classifier(read_plays(spark, folder), read_songs(spark, folder), partner_plays=partners)
     return predictions
 
 
