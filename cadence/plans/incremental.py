@@ -1,17 +1,16 @@
 """Keeping the listening report current while play files keep arriving.
 
-A streaming query folds every batch of plays into the six small aggregate
-tables of ``report_aggregates`` (per user and genre, per user Sad plays,
-heard (user, song) pairs, per song duration sums, per song and week plays,
-per user night plays). Weeks are kept apart, so a later run may report
-another week than an earlier one. Each batch writes the tables as version ``batch_id`` and rewrites
-the six aggregated report folders from them, so the work per batch follows
-the aggregates, not the whole log. A second streaming query appends the
-enriched plays to the enriched_logs folder through Spark's file sink, whose
-commit log lets readers see each batch exactly once. Both queries keep
-their progress in checkpoints; after a stop they resume where they were;
-a redone batch finds its aggregate versions committed and rewrites the
-report folders from them.
+One streaming query takes every batch of plays through all seven folders. It
+writes the batch's enriched plays as a folder of their own, ``batch=<id>``,
+inside enriched_logs, and folds the batch into the six small aggregate tables
+of ``report_aggregates`` (per user and genre, per user Sad plays, heard (user,
+song) pairs, per song duration sums, per song and week plays, per user night
+plays). Weeks are kept apart, so a later run may report another week than an
+earlier one. The tables are written as version ``batch_id`` and the other six
+report folders follow from them, so the work per batch follows the aggregates,
+not the whole log. Progress is kept in a checkpoint. A batch redone after a
+stop replaces its own folder, finds its aggregate versions committed and
+writes the report folders from them, so no play is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -27,26 +26,17 @@ from cadence.functions.time import week_start, week_start_timestamp
 from cadence.operators.recommend import indexed_candidates
 from cadence.plans.report import REPORTS
 from cadence.plans.report_aggregates import AGGREGATE_KEYS, aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
-from cadence.schemas import CSV_TIMESTAMP_FORMAT, ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
+from cadence.schemas import ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources import versioned
 from cadence.sources.csv_files import read_csv, write_csv
 from cadence.streaming.common import file_stream, previous_version, run_until_caught_up
 
+
 def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir: str, state_dir: str,
                    as_of: dt.date | str | None = None, files_per_batch: int | None = None) -> None:
     """Bring the seven report folders under ``out_dir`` up to date with the plays in ``source`` and with ``as_of``."""
     report_week = week_start_timestamp(as_of)
-    enriched_stream = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch).join(
-        bounded_broadcast(songs.select(*SONG_COLUMNS)), "song_id"
-    ).select(*ENRICHED_COLUMNS)
-    run_until_caught_up(
-        enriched_stream.writeStream.format("csv").option("header", "true").option("escape", '"')
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("checkpointLocation", f"{state_dir}/checkpoint-enriched")
-        .option("path", f"{out_dir}/enriched_logs")
-    )
-
+    catalog = bounded_broadcast(songs.select(*SONG_COLUMNS))
     candidates = indexed_candidates(songs, "Happy")
 
     published = []
@@ -61,6 +51,7 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        write_csv(batch.join(catalog, "song_id").select(*ENRICHED_COLUMNS), f"{out_dir}/enriched_logs/batch={batch_id}")
         pairs = pair_statistics(batch, report_week).checkpoint(eager=True)
         dated = batch.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
         weekly = dated.groupBy("song_id", week_start(F.col("timestamp")).alias("week")).agg(F.count(F.lit(1)).alias("n"))
@@ -73,7 +64,7 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
 
     plays = file_stream(spark, source, PLAYS_SCHEMA, files_per_batch)
     run_until_caught_up(
-        plays.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint-aggregates").foreachBatch(each)
+        plays.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(each)
     )
     # Without new plays the folders may still be those of another week.
     last = versioned.latest_version(spark, f"{state_dir}/song_week")

@@ -51,8 +51,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, infer: bool =
     """Read a CSV folder written in the exchange layout.
 
     With a declared schema, columns are checked against the header and any
-    value that does not parse fails the read. ``infer=True`` lets Spark infer
-    types instead, as ad-hoc exploration does.
+    value that does not parse fails the read. A folder may hold its files in
+    subfolders such as ``batch=3``; their names add no column. ``infer=True``
+    lets Spark infer types instead, as ad-hoc exploration does.
     """
     reader = spark.read.options(**_COMMON).options(**_READ)
     if infer:
@@ -62,6 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, infer: bool =
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
+        .select(*schema.names)
     )
 
 

@@ -103,6 +103,16 @@ def test_incremental_report_ends_equal_to_full_report(spark, scratch, data_root)
                        files_per_batch=1)
 
     _run_in_two_sessions(_arrivals(plays, base, 3), f"{base}/source", run)
+    for name, frame in report_frames(plays, songs, as_of="2026-04-20").items():
+        back = csv_files.read_csv(spark, f"{base}/report/{name}", frame.schema)
+        assert rows_of(back) == rows_of(frame), name
+    # A stop after a batch wrote its results, but before its progress was saved, has the batch done again.
+    commits = f"{base}/state/checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    run()
+    assert str(last) in os.listdir(commits)
     for name, frame in report_frames(plays, songs, as_of="2026-04-20").items():
         back = csv_files.read_csv(spark, f"{base}/report/{name}", frame.schema)
         assert rows_of(back) == rows_of(frame), name
