@@ -28,6 +28,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
         return F.broadcast(df)
     return df
 
+
 # Keys holding at least this share of the fact rows are joined by broadcast;
 # there can be at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.01
@@ -46,7 +47,7 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                   share: float = HOT_SHARE, also: tuple[str, ...] = ()) -> DataFrame:
+                   share: float = HOT_SHARE, also: tuple[str, ...] = (), computed: bool = False) -> DataFrame:
     """Inner equi-join of a large ``fact`` with a dimension ``dim`` on ``key`` and the columns in ``also``.
 
     A dimension of at most ``max_rows`` rows is broadcast. A larger one is
@@ -56,11 +57,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | No
     a hot key's rows. If the hot keys' dimension rows exceed ``max_rows``,
     the plain shuffle join is used and adaptive execution splits skew.
     The size probes run ``dim``: pass a table scan or a checkpointed frame,
-    not an aggregation that would be computed twice.
+    not an aggregation that would be computed twice. A shuffle join uses
+    ``fact`` several times: say ``computed`` if it is an aggregation, and it
+    is checkpointed first.
     """
     keys = [key, *also]
     if max_rows and has_at_most(dim, max_rows):
         return fact.join(F.broadcast(dim), keys)
+    if computed:
+        fact = fact.checkpoint(eager=True)
     # At most 1 / share rows; checkpointed so the four uses below read it instead of rescanning ``fact``.
     hot = F.broadcast(hot_keys(fact, key, share).checkpoint(eager=True))
     hot_dim = dim.join(hot, key, "left_semi")

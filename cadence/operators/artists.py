@@ -20,7 +20,7 @@ def artist_play_stats(plays: DataFrame, songs: DataFrame, broadcast_rows: int |
     per_pair = plays.where(F.col("song_id").isNotNull()).groupBy("song_id", "user_id").agg(F.count("*").alias("n"))
     catalog = songs.where(F.col("artist").isNotNull()).groupBy("song_id", "artist").agg(F.count("*").alias("_copies"))
     return (
-        join_dimension(per_pair, catalog, "song_id", broadcast_rows)
+        join_dimension(per_pair, catalog, "song_id", broadcast_rows, computed=True)
         .groupBy("artist")
         .agg(
             F.sum(F.col("n") * F.col("_copies")).cast("bigint").alias("plays"),
@@ -69,7 +69,7 @@ def artist_royalty_shares(plays: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(F.trunc("timestamp", "month").alias("month"), "user_id", "song_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    parts = join_dimension(counted, credits, "song_id").select(
+    parts = join_dimension(counted, credits, "song_id", computed=True).select(
         "month", "user_id", F.explode("artists").alias("artist"), (F.col("n") / F.size("artists")).alias("n"))
     own = parts.groupBy("month", "user_id", "artist").agg(F.sum("n").alias("n"))
     of_listener = F.col("n") / F.sum("n").over(Window.partitionBy("month", "user_id"))

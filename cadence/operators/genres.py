@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.time import week_start
+from cadence.operators.enrich import play_count
 from cadence.operators.songs import attach_catalog_counts
 
 
@@ -77,7 +78,7 @@ def weekly_favorite_genre(enriched: DataFrame) -> DataFrame:
     counts = (
         enriched.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("user_id", week_start("timestamp").alias("week_start"), "genre")
-        .agg(F.count("*").alias("play_count"))
+        .agg(play_count(enriched).alias("play_count"))
     )
     top = F.max("play_count").over(Window.partitionBy("user_id", "week_start"))
     return counts.withColumn("_top", top).where(F.col("play_count") == F.col("_top")).drop("_top")

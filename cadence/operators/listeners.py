@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.enrich import play_count
 
 
 def user_genre_plays(enriched: DataFrame) -> DataFrame:
     """Enriched plays per (user_id, genre); null user and null genre are groups of their own."""
-    return enriched.groupBy("user_id", "genre").agg(F.count("*").alias("genre_plays"))
+    return enriched.groupBy("user_id", "genre").agg(play_count(enriched).alias("genre_plays"))
 
 
 USER_GENRE_PLAYS_SQL = """
@@ -43,7 +44,7 @@ def favorite_genres(enriched: DataFrame) -> DataFrame:
 
     Sorted by user_id (nulls first), then genre.
     """
-    return favorite_genres_from_counts(enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count")))
+    return favorite_genres_from_counts(enriched.groupBy("user_id", "genre").agg(play_count(enriched).alias("play_count")))
 
 
 def favorite_genres_from_counts(counts: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ ORDER BY user_id NULLS FIRST, genre NULLS FIRST
 
 def user_total_plays(enriched: DataFrame) -> DataFrame:
     """Enriched plays per user_id; null user_id is one group."""
-    return enriched.groupBy("user_id").agg(F.count("*").alias("total_plays"))
+    return enriched.groupBy("user_id").agg(play_count(enriched).alias("total_plays"))
 
 
 USER_TOTAL_PLAYS_SQL = """
@@ -86,7 +87,7 @@ def user_mood_plays(enriched: DataFrame, mood: str = "Sad") -> DataFrame:
     return (
         enriched.where(F.col("mood") == mood)
         .groupBy("user_id")
-        .agg(F.count("*").alias("sad_song_count" if mood == "Sad" else "mood_song_count"))
+        .agg(play_count(enriched).alias("sad_song_count" if mood == "Sad" else "mood_song_count"))
     )
 
 
@@ -104,7 +105,7 @@ def mood_listeners(enriched: DataFrame, mood: str = "Sad", threshold: float = 0.
     The numerator and denominator come from one aggregation, so the enriched
     plays are scanned once. A null mood counts in the denominator only.
     """
-    share = F.count_if(F.col("mood") == mood) / F.count("*")
+    share = play_count(enriched, F.col("mood") == mood) / play_count(enriched)
     return (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -128,7 +129,7 @@ def mood_share_by_user(enriched: DataFrame) -> DataFrame:
     counts = (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "mood")
-        .agg(F.count("*").alias("plays"))
+        .agg(play_count(enriched).alias("plays"))
     )
     total = F.sum("plays").over(Window.partitionBy("user_id"))
     return counts.select("user_id", "mood", "plays", (F.col("plays") / total).alias("share"))
@@ -153,7 +154,7 @@ def genre_loyalty(enriched: DataFrame, top: int | None = None) -> DataFrame:
     per_genre = (
         enriched.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"))
+        .agg(play_count(enriched).alias("n"))
     )
     scores = loyalty_from_counts(per_genre)
     return scores.limit(top) if top is not None else scores

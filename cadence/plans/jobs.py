@@ -16,7 +16,7 @@ from cadence.operators import accounts, activity, approx, artists, catalog, chan
 from cadence.operators import influence, learning, listeners, quality, reach, recap, recommend, sampling, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
-from cadence.functions.time import week_start_timestamp
+from cadence.functions.time import week_start, week_start_timestamp
 from cadence.plans import catalog_table, report, report_aggregates, views
 from cadence.plans.workspace import job_folder
 from cadence.sources import archive, csv_files, csv_lines, synth
@@ -24,8 +24,8 @@ from cadence.schemas import PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources.tables import read_all_plays, read_csv_lines, read_plays, read_song_updates, read_songs, read_table
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_ops.enrich(read_plays(spark, folder), read_songs(spark, folder))
+def _listened(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich_ops.listened_songs(read_plays(spark, folder), read_songs(spark, folder))
 
 
 def enriched_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +34,13 @@ def enriched_logs(spark: SparkSession, folder: str) -> DataFrame:
     Written as a Parquet table under the shared folder and read back from it.
     """
     path = job_folder(spark, "enriched_logs")
-    _enriched(spark, folder).write.parquet(path)
+    enrich_ops.enrich(read_plays(spark, folder), read_songs(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def user_favorite_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's most-played genres, ties kept."""
-    return listeners.favorite_genres(_enriched(spark, folder))
+    return listeners.favorite_genres(_listened(spark, folder))
 
 
 def avg_listen_time_per_song(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def top_songs_this_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def sad_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners with more than 30% of their plays in Sad songs."""
-    return listeners.mood_listeners(_enriched(spark, folder))
+    return listeners.mood_listeners(_listened(spark, folder))
 
 
 def happy_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def happy_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     Written as CSV (a header-only file when nothing qualifies) and read back
     with its declared types.
     """
-    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
+    recs = recommend.recommend_unheard(_listened(spark, folder), read_songs(spark, folder))
     path = job_folder(spark, "happy_recommendations")
     csv_files.write_csv(recs, path)
     return csv_files.read_csv(spark, path, recs.schema)
@@ -72,12 +72,12 @@ def happy_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyalty_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Every listener's share of plays in their top genre."""
-    return listeners.genre_loyalty(_enriched(spark, folder))
+    return listeners.genre_loyalty(_listened(spark, folder))
 
 
 def genre_loyalty_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners whose top-genre share is above 0.6."""
-    return listeners.loyal_users(_enriched(spark, folder))
+    return listeners.loyal_users(_listened(spark, folder))
 
 
 def night_owl_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,33 +87,33 @@ def night_owl_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of recommendations each recommended listener received."""
-    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder))
+    recs = recommend.recommend_unheard(_listened(spark, folder), read_songs(spark, folder))
     return recommend.recommendation_counts(recs)
 
 
 def user_total_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched plays per listener."""
-    return listeners.user_total_plays(_enriched(spark, folder))
+    return listeners.user_total_plays(_listened(spark, folder))
 
 
 def user_sad_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched plays of Sad songs per listener."""
-    return listeners.user_mood_plays(_enriched(spark, folder), "Sad")
+    return listeners.user_mood_plays(_listened(spark, folder), "Sad")
 
 
 def user_genre_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched plays per listener and genre."""
-    return listeners.user_genre_plays(_enriched(spark, folder))
+    return listeners.user_genre_plays(_listened(spark, folder))
 
 
 def user_max_genre_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's largest per-genre play count."""
-    return listeners.user_max_genre_plays(_enriched(spark, folder))
+    return listeners.user_max_genre_plays(_listened(spark, folder))
 
 
 def user_song_history(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (listener, song) pairs of enriched plays."""
-    return listeners.user_song_history(_enriched(spark, folder))
+    return listeners.user_song_history(_listened(spark, folder))
 
 
 def happy_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,12 +123,12 @@ def happy_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def unheard_happy_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Every Sad-leaning listener paired with every Happy catalog row they never played."""
-    return recommend.unheard_mood_songs(_enriched(spark, folder), read_songs(spark, folder))
+    return recommend.unheard_mood_songs(_listened(spark, folder), read_songs(spark, folder))
 
 
 def mood_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and share of plays per listener and mood."""
-    return listeners.mood_share_by_user(_enriched(spark, folder))
+    return listeners.mood_share_by_user(_listened(spark, folder))
 
 
 def user_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +254,8 @@ def genre_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_favorite_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's most-played genres in every week, ties kept."""
-    return genres.weekly_favorite_genre(_enriched(spark, folder))
+    weekly = read_plays(spark, folder).withColumn("timestamp", week_start("timestamp").cast("timestamp_ntz"))
+    return genres.weekly_favorite_genre(enrich_ops.listened_songs(weekly, read_songs(spark, folder), also=("timestamp",)))
 
 
 def artist_play_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +421,7 @@ def similar_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_listener_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's five most overlapping artists by Jaccard similarity of listeners."""
-    return colisten.artist_listener_overlap(_enriched(spark, folder))
+    return colisten.artist_listener_overlap(_listened(spark, folder))
 
 
 def song_co_listen_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,7 +436,7 @@ def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def listener_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Listener taste segments from k-means over genre and mood shares."""
-    return learning.listener_taste_clusters(spark, _enriched(spark, folder))
+    return learning.listener_taste_clusters(spark, _listened(spark, folder))
 
 
 def song_mood_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,7 +501,7 @@ def csv_sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Favourite genres written over a folder that held other data, read back."""
     path = job_folder(spark, "csv_sink_overwrite")
     csv_files.write_csv(read_songs(spark, folder), path)
-    result = listeners.favorite_genres(_enriched(spark, folder))
+    result = listeners.favorite_genres(_listened(spark, folder))
     csv_files.write_csv(result, path)
     return csv_files.read_csv(spark, path, result.schema)
 
@@ -511,7 +512,7 @@ def empty_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     Returns header, the header line of the written file, and row_count, its data rows.
     """
     path = job_folder(spark, "empty_recommendations")
-    recs = recommend.recommend_unheard(_enriched(spark, folder), read_songs(spark, folder), threshold=1.0)
+    recs = recommend.recommend_unheard(_listened(spark, folder), read_songs(spark, folder), threshold=1.0)
     csv_files.write_csv(recs, path)
     text = spark.read.text(path)
     return text.agg(
