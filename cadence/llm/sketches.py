@@ -1,11 +1,14 @@
 """Fingerprints of texts that tell how much of one text another contains.
 
-A text's shingles are all its runs of ``SHINGLE`` bytes. Its sketch keeps every
+A text's shingles are all its runs of ``SHINGLE`` bytes; where one occurs again, each
+occurrence counts as a shingle of its own, so a text that loops weighs as much as any
+other of its length. Its sketch keeps every
 shingle hash below a fixed fraction of the hash range, so longer texts keep
 more, two sketches can be merged into that of both texts together, and the
 share of one sketch found in another estimates the share of the text, however
-unequal the two are. The smallest hash is kept too: no text has an empty sketch
-unless it is empty.
+unequal the two are. Short texts have few hashes below it, so every sketch holds
+its text's ``SMALLEST`` smallest hashes too. Two sketches are compared on the range
+of hashes that both hold in full.
 """
 
 from __future__ import annotations
@@ -23,44 +26,71 @@ from pyspark.sql import functions as F
 from cadence.llm.common import read_table, slices
 
 SHINGLE = 16
-# One hash in KEEP_ONE_IN is kept: enough that short texts that share a few words share a hash.
-KEEP_ONE_IN = 2
+# One hash in KEEP_ONE_IN is kept, and the SMALLEST smallest: from 2,000 characters on, a tenth of the text's size at most.
+KEEP_ONE_IN = 96
+SMALLEST = 36
 NO_ID = -(2**63)
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    """The upper half of 64 well-mixed bits."""
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x >> np.uint64(32)).astype(np.uint32)
+
+
 def shingle_hashes(text: bytes) -> np.ndarray:
-    """32-bit hashes of every run of SHINGLE bytes; a shorter text is filled up with zeros."""
+    """Sorted distinct 32-bit hashes of every run of SHINGLE bytes and its number among equal runs.
+
+    A shorter text is filled up with zeros.
+    """
     if not text:
         return np.zeros(0, np.uint32)
     word = np.frombuffer(text.ljust(SHINGLE, b"\0"), np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         word = word[:-width] | (word[width:] << np.uint64(8 * width))
     # word[i] now holds bytes i to i + 7.
-    x = (word[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ word[8:]
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x >> np.uint64(32)).astype(np.uint32)
+    found = np.sort(_mix((word[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ word[8:]))
+    again = np.flatnonzero(found[1:] == found[:-1]) + 1
+    if not len(again):
+        return found
+    first = np.searchsorted(found, found[again])
+    found[again] = _mix((found[again].astype(np.uint64) << np.uint64(32)) + (again - first).astype(np.uint64))
+    return np.unique(found)
 
 
 def sketch(text: str) -> np.ndarray:
     """The sorted distinct shingle hashes below the threshold, and the smallest in any case."""
-    hashes = shingle_hashes(text.encode())
-    low = hashes[hashes < 2**32 // KEEP_ONE_IN]
-    return np.unique(low if len(low) or not len(hashes) else hashes.min(keepdims=True))
+    return _lowest(shingle_hashes(text.encode()))
+
+
+def _lowest(hashes: np.ndarray) -> np.ndarray:
+    return hashes[: max(SMALLEST, np.searchsorted(hashes, 2**32 // KEEP_ONE_IN))]
+
+
+def _covered(found: np.ndarray) -> int:
+    """The hash up to which a sketch holds all of its text's hashes."""
+    if len(found) < SMALLEST:
+        return 2**32 - 1
+    return max(int(found[-1]), 2**32 // KEEP_ONE_IN - 1)
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sketch of two texts taken together."""
-    both = np.union1d(a, b)
-    low = both[both < 2**32 // KEEP_ONE_IN]
-    return low if len(low) else both[:1]
+    """The sketch of all shingles of two texts."""
+    # What is missing in one of them lies beyond the smallest hashes of both.
+    return _lowest(np.union1d(a, b))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the text of ``a`` that the text of ``b`` contains; 1 for two empty texts."""
+    """Estimated share of the text of ``a`` that the text of ``b`` contains; 1 for two empty texts.
+
+    A text of a few words against a very long one may have no hash in the range
+    that both sketches cover; it then counts as not contained.
+    """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a)
+    shared = a[a <= min(_covered(a), _covered(b))]
+    return len(np.intersect1d(shared, b, assume_unique=True)) / max(1, len(shared))
 
 
 def as_text(found: np.ndarray) -> str:
@@ -105,7 +135,9 @@ def with_next_text(docs: DataFrame, rows_per_part: int = 2000) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(before, pa.int64()), pa.array(np.ones(len(carried), bool)), *batch.take(pa.array(carried)).columns], names)
 
     dealt = keyed.mapInArrow(deal, "part bigint, carried boolean, doc_id bigint, text string")
-    return dealt.repartition("part").sortWithinPartitions("part", "carried", F.desc("doc_id"), "text")
+    # A task takes about eight parts, however large the table.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), parts // 8)
+    return dealt.repartition(tasks, "part").sortWithinPartitions("part", "carried", F.desc("doc_id"), "text")
 
 
 def edited(text: str, donor: str) -> str:
@@ -115,7 +147,10 @@ def edited(text: str, donor: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, and how much of each an edit of it and the next document contain."""
+    """Fingerprints of all documents, and how much of each an edit of it and the next document contain.
+
+    A null text counts as empty, and an empty text has an empty fingerprint.
+    """
     fields = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

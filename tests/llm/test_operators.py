@@ -255,8 +255,19 @@ def test_merged_sketches_are_the_sketch_of_both():
     parts = [sketches.shingle_hashes(t.encode()) for t in (LONG * 2, "an entirely different text about tides and moons")]
     both = np.unique(np.concatenate(parts))
     merged = sketches.merge(*map(sketches.sketch, (LONG * 2, "an entirely different text about tides and moons")))
-    low = both[both < 2**32 // sketches.KEEP_ONE_IN]
-    assert (merged == (low if len(low) else both[:1])).all()
+    below = int((both < 2**32 // sketches.KEEP_ONE_IN).sum())
+    assert merged.tolist() == both[: max(below, sketches.SMALLEST)].tolist()
+
+
+def test_fingerprints_are_a_tenth_of_their_texts_and_tell_halves():
+    random = np.random.default_rng(8)
+    words = ["".join(random.choice(list("abcdefghijklmnop"), n)) for n in random.integers(2, 9, 3000)]
+    texts = [" ".join(random.choice(words, n)) for n in random.integers(350, 6000, 150)]
+    texts += [(" ".join(words[i : i + 9]) + "\n") * 90 for i in range(0, 450, 9)]  # loops
+    for text, donor in zip(texts, texts[1:] + texts[:1]):
+        assert len(text) >= 2000 and len(sketches.as_text(sketches.sketch(text))) <= len(text) / 10
+        half = sketches.containment(sketches.sketch(text), sketches.sketch(text[: len(text) // 2] + donor[: len(text) // 2][::-1]))
+        assert 0.15 < half < 0.85
 
 
 def _simhash(text: str) -> int:
