@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import accounts, activity, approx, artists, catalog, changes, colisten, concurrency, genres
-from cadence.operators import influence, learning, listeners, quality, reach, recap, recommend, sampling, sessions
+from cadence.operators import forecast, influence, learning, listeners, quality, reach, recap, recommend, royalties
+from cadence.operators import sampling, sessions
 from cadence.operators import enrich as enrich_ops
 from cadence.operators import songs as song_ops
 from cadence.functions.time import week_start, week_start_timestamp
@@ -461,6 +462,20 @@ def coordinated_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.coordinated_accounts(read_all_plays(spark, folder))
 
 
+def royalties_without_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists' monthly royalty shares with and without the plays of coordinated accounts, which a table keeps as evidence."""
+    plays, songs = read_all_plays(spark, folder), read_songs(spark, folder)
+    flagged = accounts.coordinated_accounts(plays).checkpoint(eager=True)
+    path = job_folder(spark, "removed_plays")
+    royalties.scripted_plays(plays, songs, flagged).write.parquet(path)
+    return royalties.royalties_without_fraud(plays, songs, spark.read.parquet(path))
+
+
+def genre_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected plays of every genre for each day of the log's last week, from the weeks before it."""
+    return forecast.genre_demand_forecast(read_plays(spark, folder), read_songs(spark, folder))
+
+
 def song_play_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Songs whose daily plays doubled or halved for good, own and partner apps together."""
     return changes.song_play_changes(read_all_plays(spark, folder))

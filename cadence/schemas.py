@@ -43,6 +43,10 @@ CSV_LINES_SCHEMA = T.StructType(
     ]
 )
 
+PLAY_ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("arrival_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType()), *PLAYS_SCHEMA.fields]
+)
+
 PLAY_COLUMNS = [f.name for f in PLAYS_SCHEMA.fields]
 SONG_COLUMNS = [f.name for f in SONGS_SCHEMA.fields]
 ENRICHED_COLUMNS = ["song_id", "user_id", "timestamp", "duration_sec", "title", "artist", "genre", "mood"]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.schemas import CSV_LINES_SCHEMA, PLAYS_SCHEMA, SONG_UPDATES_SCHEMA, SONGS_SCHEMA
+from cadence.schemas import CSV_LINES_SCHEMA, PLAY_ARRIVALS_SCHEMA, PLAYS_SCHEMA, SONG_UPDATES_SCHEMA, SONGS_SCHEMA
 
 _SCHEMAS = {
     "plays": PLAYS_SCHEMA,
     "partner_plays": PLAYS_SCHEMA,
+    "play_arrivals": PLAY_ARRIVALS_SCHEMA,
     "songs": SONGS_SCHEMA,
     "song_updates": SONG_UPDATES_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,

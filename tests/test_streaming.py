@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from cadence.operators.sessions import listening_sessions
 from cadence.plans.catalog_table import read_catalog_table
 from cadence.plans.incremental import refresh_report
 from cadence.plans.report import report_frames
-from cadence.schemas import CSV_LINES_SCHEMA
+from cadence.schemas import CSV_LINES_SCHEMA, PLAYS_SCHEMA
 from cadence.sources import csv_files
 from cadence.sources.csv_lines import classify_play_lines, ingest_play_lines, quarantine
+from cadence.sources.versioned import committed_folders, names_in
 from cadence.sources.tables import read_csv_lines, read_plays, read_song_updates, read_songs
 from cadence.streaming import catalog as catalog_stream
 from cadence.streaming import csv_ingest, plays as play_stream
-from tests.conftest import rows_of
+from tests.conftest import duck_over, normalized_rows, rows_of
 
 
 def _arrivals(df, folder: str, parts: int) -> list:
@@ -48,16 +50,43 @@ def test_plays_streams_survive_restart(spark, scratch, data_root):
         play_stream.stream_enriched_sink(spark, src, songs, f"{base}/sink", f"{base}/ck1", files_per_batch=1)
         play_stream.stream_night_owls(spark, src, f"{base}/owls", f"{base}/ck2", files_per_batch=1)
         play_stream.stream_listening_sessions(spark, src, f"{base}/sessions", f"{base}/ck3", files_per_batch=1)
+        play_stream.stream_hourly_song_plays(spark, src, f"{base}/hours", f"{base}/ck5", files_per_batch=1)
+        play_stream.stream_daily_listeners(spark, src, f"{base}/days", f"{base}/ck6", files_per_batch=1)
+        play_stream.stream_top_songs(spark, src, songs, f"{base}/top", f"{base}/ck7", files_per_batch=1)
         play_stream.stream_late_play_audit(spark, src, f"{base}/late", f"{base}/ck4", files_per_batch=1)
 
     _run_in_two_sessions(_arrivals(plays, base, 4), src, run)
     assert rows_of(play_stream.read_enriched_sink(spark, f"{base}/sink")) == rows_of(enrich(plays, songs))
     assert rows_of(play_stream.read_result(spark, f"{base}/owls")) == rows_of(night_owls(plays))
-    assert rows_of(play_stream.read_result(spark, f"{base}/sessions")) == rows_of(listening_sessions(plays))
+    assert rows_of(play_stream.read_listening_sessions(spark, f"{base}/sessions")) == rows_of(listening_sessions(plays))
+    con = duck_over(folder)
+    hours = con.sql("SELECT date_trunc('hour', timestamp), song_id, count(*) FROM plays WHERE timestamp IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL")
+    assert rows_of(play_stream.read_hourly_song_plays(spark, f"{base}/hours")) == normalized_rows(hours.df())
+    days = con.sql("SELECT CAST(timestamp AS DATE), count(*), count(DISTINCT user_id) FROM plays WHERE timestamp IS NOT NULL GROUP BY 1")
+    assert rows_of(play_stream.read_daily_listeners(spark, f"{base}/days").withColumn("play_date", F.col("play_date").cast("timestamp_ntz"))) == normalized_rows(days.df())
+    top = con.sql("SELECT song_id, title, artist, count(*) AS n FROM plays JOIN songs USING (song_id) GROUP BY ALL ORDER BY n DESC, song_id, title NULLS FIRST, artist NULLS FIRST LIMIT 10")
+    assert rows_of(play_stream.read_result(spark, f"{base}/top")) == normalized_rows(top.df())
     late = play_stream.read_late_plays(spark, f"{base}/late")
     assert late.where(F.col("batch") == 0).count() == 0
 
 
+def test_batches_leave_other_dates_alone(spark, scratch):
+    base, at = os.path.join(scratch, "stream_dates"), dt.datetime
+    # Listener 1 plays on without a break past midnight; listener 2's evening is joined to their night by a late play.
+    first = [(1, 1, at(2026, 3, 1, 23, 50), 30), (2, 1, at(2026, 3, 1, 23, 40), 30), (2, 1, at(2026, 3, 2, 0, 20), 30), (3, 1, at(2026, 3, 5, 8), 30)]
+    second = [(1, 1, at(2026, 3, 2, 0, 15), 30), (2, 2, at(2026, 3, 2, 0, 5), None)]
+    for plays in (first, second):
+        spark.createDataFrame(plays, PLAYS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/source")
+        play_stream.stream_listening_sessions(spark, f"{base}/source", f"{base}/sessions", f"{base}/ck")
+        play_stream.stream_hourly_song_plays(spark, f"{base}/source", f"{base}/hours", f"{base}/ck2")
+    found = play_stream.read_listening_sessions(spark, f"{base}/sessions")
+    assert rows_of(found) == rows_of(listening_sessions(spark.createDataFrame(first + second, PLAYS_SCHEMA)))
+    assert found.count() == 3
+    last = lambda table: sorted(n for n in names_in(spark, committed_folders(spark, f"{base}/{table}")[1]) if "=" in n)
+    assert last("sessions/sessions") == ["stored_date=2026-03-01", "stored_date=2026-03-02"]
+    assert last("hours") == ["stored_date=2026-03-02"]
+
+
 def test_catalog_and_csv_streams_equal_batch(spark, scratch, data_root):
     folder = f"{data_root}/sf0.01"
     songs, updates, lines = read_songs(spark, folder), read_song_updates(spark, folder), read_csv_lines(spark, folder)
