@@ -3,13 +3,15 @@
 A fingerprint's 32 pairs of bits are mapped to their bit counts. The Manhattan
 distance between two such vectors is at most the number of differing bits, so
 fingerprints that differ in at most ``max_bits`` bits agree exactly on most of
-the vector: cut into ``max_bits + 2`` ranges, on two of them at least. Those
-two ranges are the grid cell in which such a pair must meet, and each pair that
-meets is verified on the fingerprints themselves.
+the vector: cut into ``max_bits + n`` ranges, on n of them at least. Those
+ranges are the grid cell in which such a pair must meet. Of the pairs that
+meet, those within ``max_bits`` by Manhattan distance are verified on the
+fingerprints themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -26,6 +28,8 @@ SEED = 42
 EVEN_BITS = 0x5555555555555555
 # Cells up to this size are compared pair by pair; larger ones by following links from member to member.
 SMALL_CELL = 64
+# Work of comparing two fingerprints of a cell, as a part of that of moving one into its cell.
+PAIR_WORK = 1 / 16
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -51,25 +55,49 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(mark, "doc_id bigint, fingerprint bigint")
 
 
-def cell_masks(max_bits: int) -> list[int]:
-    """Signed 64-bit masks of the vector, each covering two of ``max_bits + 2`` ranges of the 32 bit counts."""
-    cuts = [32 * i // (max_bits + 2) for i in range(max_bits + 3)]
-    ranges = [(1 << 2 * b) - (1 << 2 * a) for a, b in zip(cuts, cuts[1:])]
-    return [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(ranges, 2)]
+def bit_counts(prints: np.ndarray) -> np.ndarray:
+    """The bit count of each pair of bits, kept in its place as 00, 01 or 11.
+
+    So written, two vectors differ in as many bits as their Manhattan distance.
+    """
+    even, odd = prints & np.uint64(EVEN_BITS), (prints >> np.uint64(1)) & np.uint64(EVEN_BITS)
+    return even | odd | ((even & odd) << np.uint64(1))
+
+
+def agreeing_ranges(prints: int, max_bits: int) -> int:
+    """How many ranges a cell should cover so that ``prints`` fingerprints take the least work.
+
+    More of them make more cells, in which fewer unrelated fingerprints meet:
+    two random bit counts are equal in 3 of 8 cases.
+    """
+    def work(n: int) -> float:
+        return math.comb(max_bits + n, n) * (1 + PAIR_WORK * prints * 0.375 ** (32 * n / (max_bits + n)))
+
+    return min(range(2, 8), key=work)
+
+
+def cell_masks(max_bits: int, agreeing: int) -> list[int]:
+    """Signed 64-bit masks of the vector, each covering ``agreeing`` of ``max_bits + agreeing`` ranges of the 32 bit counts."""
+    ranges = max_bits + agreeing
+    cuts = [32 * i // ranges for i in range(ranges + 1)]
+    bits = [(1 << 2 * b) - (1 << 2 * a) for a, b in zip(cuts, cuts[1:])]
+    return [int(np.uint64(sum(some)).view(np.int64)) for some in combinations(bits, agreeing)]
 
 
 def links_within(cell: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect the members of a cell as all close pairs would, at most one per member."""
-    left = cell
+    left, counts = cell, bit_counts(cell)
     while len(left) > 1:
-        queue, left = [left[0]], left[1:]
+        queue, left, counts = [(left[0], counts[0])], left[1:], counts[1:]
         while queue and len(left):
-            at = queue.pop()
-            close = np.bitwise_count(left ^ at) <= max_bits
-            if close.any():
-                found, left = left[close], left[~close]
+            at, at_counts = queue.pop()
+            near = np.flatnonzero(np.bitwise_count(counts ^ at_counts) <= max_bits)
+            near = near[np.bitwise_count(left[near] ^ at) <= max_bits]
+            if len(near):
+                found = left[near]
                 yield np.full(len(found), at), found
-                queue.extend(found)
+                queue.extend(zip(found, counts[near]))
+                left, counts = np.delete(left, near), np.delete(counts, near)
 
 
 def close_links(prints: DataFrame, max_bits: int, cell_rows: int = 20_000) -> DataFrame:
@@ -80,9 +108,9 @@ def close_links(prints: DataFrame, max_bits: int, cell_rows: int = 20_000) -> Da
     two blocks and no pair is lost.
     """
     even, odd = (b.bitwiseAND(F.lit(EVEN_BITS)) for b in (F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1)))
-    # The sum of each two bits, in two bits of its own.
-    counts = even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))
-    cells = F.array(*[F.struct(F.lit(i).alias("mask"), counts.bitwiseAND(F.lit(m)).alias("counts")) for i, m in enumerate(cell_masks(max_bits))])
+    counts = even.bitwiseOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))  # as bit_counts has them
+    masks = cell_masks(max_bits, agreeing_ranges(prints.count(), max_bits))
+    cells = F.array(*[F.struct(F.lit(i).alias("mask"), counts.bitwiseAND(F.lit(m)).alias("counts")) for i, m in enumerate(masks)])
     members = prints.select("fingerprint", F.explode(cells).alias("cell")).select("fingerprint", "cell.*")
     large = members.groupBy("mask", "counts").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cell_rows)
     large = stage_table(large.select("mask", "counts", F.ceil(F.col("_n") / cell_rows).alias("blocks")), "large-cells")
@@ -106,10 +134,12 @@ def close_links(prints: DataFrame, max_bits: int, cell_rows: int = 20_000) -> Da
                 found += links_within(prints[start : start + size], max_bits)
             small = np.repeat(sizes <= SMALL_CELL, sizes)
             member, cell = prints[small], np.repeat(np.arange(len(sizes)), sizes)[small]
+            vectors = bit_counts(member)
             for apart in range(1, min(SMALL_CELL, len(member))):
-                near = (cell[apart:] == cell[:-apart]) & (np.bitwise_count(member[apart:] ^ member[:-apart]) <= max_bits)
-                if near.any():
-                    found.append((member[:-apart][near], member[apart:][near]))
+                near = np.flatnonzero((cell[apart:] == cell[:-apart]) & (np.bitwise_count(vectors[apart:] ^ vectors[:-apart]) <= max_bits))
+                near = near[np.bitwise_count(member[near + apart] ^ member[near]) <= max_bits]
+                if len(near):
+                    found.append((member[near], member[near + apart]))
             if found:
                 ends = (np.concatenate(side).view(np.int64) for side in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])

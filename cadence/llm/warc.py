@@ -24,7 +24,7 @@ from cadence.llm.common import read_table, slices, stage_table
 from cadence.plans.workspace import job_folder
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-# Bytes of records that are written as one row; a file holds up to FILE_ROWS rows.
+# A row is written once its records have so many bytes; a file holds up to FILE_ROWS rows, whatever the pages' sizes.
 ROW_BYTES, FILE_ROWS = 1 << 20, 32
 # Pages with equal payloads are dealt out in parts of at most about one in PARTS of all pages.
 PARTS = 1000
@@ -124,9 +124,9 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, segmen
                 for record in page_records(page_id, url, payload, refers_to, text is None, digest, length, date, segment_bytes, chunk_bytes):
                     held.append(record)
                     size += len(record)
-                if size >= ROW_BYTES:
-                    yield row()
-                    held, size = [], 0
+                    if size >= ROW_BYTES:
+                        yield row()
+                        held, size = [], 0
         if held:
             yield row()
 
@@ -194,7 +194,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(part)).alias("_parts"), F.max("total_length").alias("total_length"),
         F.max(F.when(F.col("segment") == 1, F.col("record_type"))).alias("record_type"), *head,
     )
-    block = F.expr("aggregate(_parts, cast('' as binary), (whole, p) -> concat(whole, p.block))")
+    # Strings hold any bytes; joined at once, each segment is copied once.
+    block = F.array_join(F.transform("_parts", lambda p: p["block"].cast("string")), "").cast("binary")
     right = (F.octet_length("block") == F.col("total_length")) & (F.col("_parts")[F.size("_parts") - 1]["segment"] == F.size("_parts"))
     checked = F.when(right, F.col("block")).otherwise(F.raise_error(F.concat(F.lit("incomplete record "), F.col("record_id"))).cast("binary"))
     blank = {"origin_id": F.lit(None).cast("string"), "segment": F.lit(None).cast("int")}

@@ -78,6 +78,14 @@ def test_pages_with_one_payload_are_spread_over_tasks(spark, scratch):
     assert sum(f["warc-type"] == "revisit" for part in records for f, _ in part) == 899
 
 
+def test_a_huge_page_spans_files_and_returns_whole(spark, scratch):
+    page = spark.range(1).selectExpr("id as page_id", "'u' as url", "repeat('<p>aä</p>', 4000000) as html")
+    warc.write_warc(page, f"{scratch}/huge")
+    assert len(list(Path(f"{scratch}/huge").glob("part-*"))) > 1
+    found = warc.read_warc(spark, f"{scratch}/huge").select("payload_bytes", F.sha1("payload").alias("sha1")).collect()
+    assert [tuple(r) for r in found] == [(40000000, hashlib.sha1("<p>aä</p>".encode() * 4000000).hexdigest())]
+
+
 def test_a_missing_segment_fails(spark, scratch):
     warc.write_warc(spark.createDataFrame([(1, "u", "x" * 5000)], "page_id long, url string, html string"), f"{scratch}/cut", segment_bytes=1000)
     segments = warc.read_records(spark, f"{scratch}/cut", segmented=True)
@@ -286,6 +294,28 @@ def test_near_duplicates_match_brute_force(spark, folder):
     assert Counter(map(tuple, simhash.document_groups(spark, folder).collect())) == Counter((i, f"{a:016x}", smallest[g]) for (i, a), g in zip(prints, groups))
 
 
+def test_unrelated_fingerprints_that_meet_grow_far_slower_than_the_table():
+    prints = np.random.default_rng(5).integers(0, 2**64, 100_000, dtype=np.uint64)
+    counts = simhash.bit_counts(prints)
+
+    def met(size: int) -> float:
+        """Others that a fingerprint meets in a table of ``size``, judged by the share of all pairs that do."""
+        masks = np.array(simhash.cell_masks(4, simhash.agreeing_ranges(size, 4)), np.int64).view(np.uint64)
+        cells = np.concatenate([np.unique(counts & mask, return_counts=True)[1] for mask in masks])
+        return (cells * (cells - 1)).sum() / len(prints) ** 2 * size
+
+    few, many, most = map(met, (100_000, 15_000_000, 500_000_000))
+    assert few < 100 and many < 10 * few and most < 100 * few
+
+
+def test_bit_counts_are_as_far_apart_as_their_vectors():
+    a, b = np.random.default_rng(6).integers(0, 2**64, (2, 500), dtype=np.uint64)
+    counts = lambda prints: np.array([[(int(p) >> 2 * i & 3).bit_count() for i in range(32)] for p in prints])
+    distance = np.abs(counts(a) - counts(b)).sum(axis=1)
+    assert (np.bitwise_count(simhash.bit_counts(a) ^ simhash.bit_counts(b)) == distance).all()
+    assert (distance <= np.bitwise_count(a ^ b)).all()
+
+
 @pytest.mark.parametrize("cell_rows", [20_000, 50])
 def test_links_connect_all_close_fingerprints(spark, cell_rows):
     random = np.random.default_rng(8)
