@@ -3,8 +3,8 @@
 One streaming query takes every batch of plays through all seven folders. It
 writes the batch's enriched plays as a folder of their own, ``batch=<id>``,
 inside enriched_logs, and folds the batch into the six small aggregate tables
-of ``report_aggregates`` (per user and genre, per user Sad plays, heard (user,
-song) pairs, per song duration sums, per song and week plays, per user night
+of ``report_aggregates`` (per user and genre, per user Sad plays, (user, song)
+pairs of heard Happy songs, per song duration sums, per song and week plays, per user night
 plays). Weeks are kept apart, so a later run may report another week than an
 earlier one. The tables are written as version ``batch_id`` and the other six
 report folders follow from them, so the work per batch follows the aggregates,
@@ -25,7 +25,7 @@ from cadence.functions.joins import bounded_broadcast
 from cadence.functions.time import week_start, week_start_timestamp
 from cadence.operators.recommend import indexed_candidates
 from cadence.plans.report import REPORTS
-from cadence.plans.report_aggregates import AGGREGATE_KEYS, aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
+from cadence.plans.report_aggregates import AGGREGATE_KEYS, RECOMMENDED_MOOD, aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
 from cadence.schemas import ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources import versioned
 from cadence.sources.csv_files import read_csv, write_csv
@@ -37,7 +37,7 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
     """Bring the seven report folders under ``out_dir`` up to date with the plays in ``source`` and with ``as_of``."""
     report_week = week_start_timestamp(as_of)
     catalog = bounded_broadcast(songs.select(*SONG_COLUMNS))
-    candidates = indexed_candidates(songs, "Happy")
+    candidates = indexed_candidates(songs, RECOMMENDED_MOOD).checkpoint(eager=True)
 
     published = []
 

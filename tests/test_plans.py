@@ -4,11 +4,15 @@ and no operator gathers all rows into one partition."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
+from cadence.functions.time import week_start_timestamp
 from cadence.plans import jobs
+from cadence.plans.report_aggregates import aggregates_from_pairs, pair_statistics
+from cadence.schemas import PLAYS_SCHEMA, SONGS_SCHEMA
 
 
 def plan_of(df) -> str:
@@ -63,3 +67,11 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, folder):
 def test_pair_queries_join_on_keys(spark, folder, name):
     plan = plan_of(getattr(jobs, name)(spark, folder))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_report_history_holds_only_songs_to_recommend(spark):
+    at = dt.datetime(2026, 3, 2)
+    songs = spark.createDataFrame([(1, "h", "a", "Pop", "Happy"), (2, "s", "a", "Pop", "Sad"), (1, "h2", "a", "Pop", "Happy")], SONGS_SCHEMA)
+    plays = spark.createDataFrame([(7, 1, at, 30), (7, 1, at, 30), (7, 2, at, 30), (None, 1, at, 30), (8, 2, at, 30)], PLAYS_SCHEMA)
+    aggregates = aggregates_from_pairs(pair_statistics(plays, week_start_timestamp("2026-03-02")), songs)
+    assert [tuple(r) for r in aggregates["heard"].collect()] == [(7, 1)]
