@@ -171,6 +171,16 @@ def test_influence_equals_the_dense_solution(spark):
     assert shuffled.keys() == found.keys() and all(abs(shuffled[s] / found[s] - 1) < 1e-9 for s in found)
 
 
+def test_influence_over_several_blocks_and_tasks_is_the_same(spark, monkeypatch):
+    rows = [(u, s, START, 30) for u in range(60) for s in range(45) if (u * s) % 7 < 2 or s == u % 9]
+    whole = {r.song_id: r.influence for r in influence.song_influence(plays_of(spark, rows)).collect()}
+    monkeypatch.setattr(influence, "BLOCK", 10)
+    monkeypatch.setattr(influence, "PART_PAIRS", 100)
+    parted = {r.song_id: r.influence for r in influence.song_influence(plays_of(spark, rows)).collect()}
+    assert len(whole) == 45 and parted.keys() == whole.keys() and all(abs(parted[s] / whole[s] - 1) < 1e-9 for s in whole)
+    assert influence.song_influence(plays_of(spark, [(None, 1, START, 30)])).count() == 0
+
+
 def test_a_cohort_nobody_joins_writes_only_a_header(spark, data_root):
     assert jobs.empty_recommendations(spark, f"{data_root}/sf0.001").collect()[0].row_count == 0
 
