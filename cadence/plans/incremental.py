@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cadence.functions.joins import bounded_broadcast
 from cadence.functions.time import week_start, week_start_timestamp
 from cadence.operators.recommend import indexed_candidates
-from cadence.plans.report import REPORTS
+from cadence.plans.report import REPORT_COMPRESSION, REPORTS
 from cadence.plans.report_aggregates import AGGREGATE_KEYS, RECOMMENDED_MOOD, aggregates_from_pairs, merge_aggregate, pair_statistics, results_from_aggregates
 from cadence.schemas import ENRICHED_COLUMNS, PLAYS_SCHEMA, SONG_COLUMNS
 from cadence.sources import versioned
@@ -46,12 +46,12 @@ def refresh_report(spark: SparkSession, source: str, songs: DataFrame, out_dir:
         since = aggs["song_week"].where(F.col("week") >= report_week.cast("date"))
         aggs["song_week"] = since.groupBy("song_id").agg(F.sum("n").cast("bigint").alias("n"))
         for name, frame in results_from_aggregates(aggs, songs, candidates=candidates).items():
-            write_csv(frame, f"{out_dir}/{name}")
+            write_csv(frame, f"{out_dir}/{name}", REPORT_COMPRESSION)
         published.append(version)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_csv(batch.join(catalog, "song_id").select(*ENRICHED_COLUMNS), f"{out_dir}/enriched_logs/batch={batch_id}")
+        write_csv(batch.join(catalog, "song_id").select(*ENRICHED_COLUMNS), f"{out_dir}/enriched_logs/batch={batch_id}", REPORT_COMPRESSION)
         pairs = pair_statistics(batch, report_week).checkpoint(eager=True)
         dated = batch.where(F.col("song_id").isNotNull() & F.col("timestamp").isNotNull())
         weekly = dated.groupBy("song_id", week_start(F.col("timestamp")).alias("week")).agg(F.count(F.lit(1)).alias("n"))

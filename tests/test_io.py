@@ -156,6 +156,7 @@ def test_report_folders_read_back_to_the_query_rows(spark, scratch, data_root):
         back = csv_files.read_csv(spark, f"{out}/{name}", frame.schema)
         assert rows_of(back) == rows_of(frame), name
         assert counts[name] == frame.count()
+        assert all(f.endswith(".csv.gz") for f in os.listdir(f"{out}/{name}") if f.startswith("part-")), name
     # A rerun replaces every folder.
     write_report(spark, plays.limit(0), songs, out, as_of="2026-04-20").collect()
     assert csv_files.read_csv(spark, f"{out}/enriched_logs", frames["enriched_logs"].schema).count() == 0
