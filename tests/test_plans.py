@@ -11,7 +11,7 @@ import pytest
 
 from cadence.functions.time import week_start_timestamp
 from cadence.plans import jobs
-from cadence.plans.report_aggregates import aggregates_from_pairs, pair_statistics
+from cadence.plans.report_aggregates import aggregates_from_pairs, aggregates_from_plays, pair_statistics
 from cadence.schemas import PLAYS_SCHEMA, SONGS_SCHEMA
 
 
@@ -75,3 +75,17 @@ def test_report_history_holds_only_songs_to_recommend(spark):
     plays = spark.createDataFrame([(7, 1, at, 30), (7, 1, at, 30), (7, 2, at, 30), (None, 1, at, 30), (8, 2, at, 30)], PLAYS_SCHEMA)
     aggregates = aggregates_from_pairs(pair_statistics(plays, week_start_timestamp("2026-03-02")), songs)
     assert [tuple(r) for r in aggregates["heard"].collect()] == [(7, 1)]
+
+
+def test_batch_report_keeps_histories_only_of_listeners_it_recommends_to(spark):
+    at = dt.datetime(2026, 3, 2)
+    songs = spark.createDataFrame([(1, "h", "a", "Pop", "Happy"), (2, "s", "a", "Pop", "Sad")], SONGS_SCHEMA)
+    plays = spark.createDataFrame([(7, 1, at, 30), (7, 1, at, 30), (7, 2, at, 30), (None, 1, at, 30), (None, 2, at, 30), (8, 1, at, 30)], PLAYS_SCHEMA)
+    aggregates = aggregates_from_plays(plays, songs, week_start_timestamp("2026-03-02"))
+    assert [tuple(r) for r in aggregates["heard"].collect()] == [(7, 1)]
+    assert {tuple(r) for r in aggregates["user_genre"].collect()} == {(7, "Pop", 3), (None, "Pop", 2), (8, "Pop", 1)}
+
+
+def test_profiles_send_only_songs_to_their_listeners(spark, folder):
+    plan = plan_of(jobs.user_profile(spark, folder))
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(user_id" in plan and "Scan ExistingRDD" not in plan
