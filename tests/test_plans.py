@@ -89,3 +89,7 @@ def test_batch_report_keeps_histories_only_of_listeners_it_recommends_to(spark):
 def test_profiles_send_only_songs_to_their_listeners(spark, folder):
     plan = plan_of(jobs.user_profile(spark, folder))
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(user_id" in plan and "Scan ExistingRDD" not in plan
+
+
+def test_taste_segments_read_the_log_once(spark, folder):
+    assert "/plays.parquet" not in plan_of(jobs.listener_taste_clusters(spark, folder))
