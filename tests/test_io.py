@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import os
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,11 @@ def test_catalog_csv_survives_long_and_unclosed_quotes(spark):
     assert [r.line for r in records.where("status = 'quarantined'").collect()] == ['9,"open,A,Pop,Happy']
     found = records.select("line_no", "status", "song_id").orderBy("line_no").collect()
     assert [tuple(r) for r in found] == [(2, "valid", 1), (3, "valid", 7), (4, "valid", 8), (5, "quarantined", None)]
+
+
+def test_compressed_csv_favours_speed_over_size(spark, scratch):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("id", "concat('title ', id % 977) AS title")
+    csv_files.write_csv(rows, f"{scratch}/fast-csv", "gzip")
+    rows.write.option("compression", "gzip").option("header", "true").csv(f"{scratch}/small-csv")
+    size = lambda name: sum(f.stat().st_size for f in Path(f"{scratch}/{name}").glob("*.csv.gz"))
+    assert size("fast-csv") > size("small-csv") > 0
